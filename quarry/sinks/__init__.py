@@ -7,7 +7,8 @@
 * ``write_table`` writes Parquet; with ``partition_by`` it replaces only the
   partitions present in the data (dynamic partition overwrite), so rerunning
   one day replaces that day and leaves the other days alone.
-* ``write_csv`` writes a quoted CSV folder with a header line.
+* ``write_csv`` writes a quoted CSV folder with a header line; leading and
+  trailing blanks of values are kept (Spark's CSV writer trims them by default).
 """
 
 from __future__ import annotations
@@ -34,4 +35,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Quoted CSV with a header line into ``path`` (fails if it exists by default)."""
-    df.write.mode(mode).option("header", True).option("quoteAll", False).option("escape", '"').csv(path)
+    (df.write.mode(mode)
+     .option("header", True)
+     .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
