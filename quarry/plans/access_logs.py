@@ -71,7 +71,12 @@ def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Invalid rows carry a ``reason``.
     """
-    lines = _log_lines(spark, folder).withColumn("line", drop_one_trailing_cr("line"))
+    return classify_log_lines(_log_lines(spark, folder))
+
+
+def classify_log_lines(raw: DataFrame) -> DataFrame:
+    """``raw`` (source_file, log_date, line) with cleaned line, ``kind`` and ``reason``."""
+    lines = raw.withColumn("line", drop_one_trailing_cr("line"))
     reason = _invalid_reason(tab_fields("line"))
     kind = (
         F.when(F.col("line") == HEADER_LINE, F.lit("header"))
@@ -97,14 +102,26 @@ def _parse_valid(lines: DataFrame) -> DataFrame:
         F.get(fields, 4).alias("url"),
         F.get(fields, 5).cast("int").alias("response"),
         F.when(size == "-", F.lit(None).cast("bigint")).otherwise(size.try_cast("bigint")).alias("bytes"),
+        *(["line_key"] if "line_key" in lines.columns else []),
     )
 
 
+def requests_from_lines(raw: DataFrame, with_line_key: bool = False) -> DataFrame:
+    """Requests of raw log rows: one row per distinct valid (source_file, line).
+
+    With ``with_line_key`` each row also carries ``line_key``, the SHA-256 of
+    its cleaned line, which identifies the line in the written request table
+    (so an incremental load can tell lines it already wrote).
+    """
+    valid = classify_log_lines(raw).filter(F.col("kind") == "valid")
+    distinct_lines = valid.groupBy("source_file", "line").agg(F.min("log_date").alias("log_date"))
+    parsed = _parse_valid(distinct_lines.withColumn("line_key", F.unhex(F.sha2("line", 256))))
+    return parsed if with_line_key else parsed.drop("line_key")
+
+
 def access_log_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The request table: one row per distinct valid (source_file, line)."""
-    valid = classified_lines(spark, folder).filter(F.col("kind") == "valid")
-    distinct_lines = valid.groupBy("source_file", "line").agg(F.min("log_date").alias("log_date"))
-    return _parse_valid(distinct_lines)
+    return requests_from_lines(_log_lines(spark, folder))
 
 
 def invalid_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,12 +160,15 @@ def load_access_logs(spark: SparkSession, folder: str, table_path: str, quaranti
                      days: list[str] | None = None) -> DataFrame:
     """Batch load: write the request table partitioned by ``log_date``.
 
+    The written table has the request columns plus ``line_key`` (see
+    :func:`requests_from_lines`), the layout the streaming load appends to.
+
     With ``days`` only those log days are loaded; each loaded day's partition
     is replaced (dynamic partition overwrite), so rerunning a day never
     doubles its rows. Invalid lines go to ``quarantine_path`` (same partition
     rule). Returns the per-file line report of the loaded days.
     """
-    requests = access_log_requests(spark, folder)
+    requests = requests_from_lines(_log_lines(spark, folder), with_line_key=True)
     invalid = invalid_log_lines(spark, folder)
     report = log_file_quality(spark, folder)
     if days:
