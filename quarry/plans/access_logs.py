@@ -56,6 +56,14 @@ def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "access_logs").select("source_file", "log_date", "line")
 
 
+# A valid raw line in one pattern: 7 tab-separated fields, time of digits,
+# response of 3 digits, bytes of digits or '-', then at most one carriage
+# return before the very end (\z, since $ would also match before a final \r).
+VALID_LINE_PATTERN = (
+    r"^[^\t]*\t[^\t]*\t[0-9]+\t[^\t]*\t[^\t]*\t[0-9]{3}\t(?:[0-9]+|-)\r?\z"
+)
+
+
 def _invalid_reason(fields: Column) -> Column:
     """Why a non-header, non-empty line is invalid; NULL when it is valid."""
     return (
@@ -63,6 +71,7 @@ def _invalid_reason(fields: Column) -> Column:
         .when(~F.get(fields, 2).rlike("^[0-9]+$"), F.lit("time is not ASCII digits"))
         .when(~F.get(fields, 5).rlike("^[0-9]{3}$"), F.lit("response is not 3 ASCII digits"))
         .when(~F.get(fields, 6).rlike("^([0-9]+|-)$"), F.lit("bytes is not ASCII digits or -"))
+        .otherwise(F.lit("malformed line"))
     )
 
 
@@ -75,17 +84,22 @@ def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_log_lines(raw: DataFrame) -> DataFrame:
-    """``raw`` (source_file, log_date, line) with cleaned line, ``kind`` and ``reason``."""
-    lines = raw.withColumn("line", drop_one_trailing_cr("line"))
-    reason = _invalid_reason(tab_fields("line"))
+    """``raw`` (source_file, log_date, line) with cleaned line, ``kind`` and ``reason``.
+
+    The kind is decided on the raw line with plain comparisons and one regular
+    expression, so a line is scanned once; the field-by-field reason is only
+    worked out for invalid lines.
+    """
+    line = F.col("line")
     kind = (
-        F.when(F.col("line") == HEADER_LINE, F.lit("header"))
-        .when(F.col("line") == "", F.lit("empty"))
-        .when(reason.isNotNull(), F.lit("invalid"))
-        .otherwise(F.lit("valid"))
+        F.when((line == HEADER_LINE) | (line == HEADER_LINE + "\r"), F.lit("header"))
+        .when((line == "") | (line == "\r"), F.lit("empty"))
+        .when(line.rlike(VALID_LINE_PATTERN), F.lit("valid"))
+        .otherwise(F.lit("invalid"))
     )
-    return lines.withColumn("kind", kind).withColumn(
-        "reason", F.when(F.col("kind") == "invalid", reason)
+    lines = raw.withColumn("kind", kind).withColumn("line", drop_one_trailing_cr("line"))
+    return lines.withColumn(
+        "reason", F.when(F.col("kind") == "invalid", _invalid_reason(tab_fields("line")))
     )
 
 
