@@ -54,27 +54,26 @@ def exact_lookup(probes: DataFrame, probe_col: str, lookup: DataFrame, key_col:
 
 def shortest_prefix_lookup(probes: DataFrame, probe_col: str, lookup: DataFrame, key_col: str, value_col: str,
                            out_col: str, default: str | None) -> DataFrame:
-    """For each distinct probe, the value of the shortest lookup key that is a
-    prefix of it (prefixes tried from length 1 up), else ``default``.
+    """``probes`` with ``out_col`` = the value of the shortest lookup key that
+    is a prefix of ``probe_col`` (prefixes tried from length 1 up), else
+    ``default``; a matched key with a NULL value gives NULL.
 
-    Returns ``probe_col, out_col`` with one row per distinct probe. Prefixes
-    longer than the longest key cannot match, so only prefixes up to that
-    length are generated; this bounds the explode without losing a match.
+    Matching runs once per distinct probe value. Prefixes longer than the
+    longest key cannot match, so only prefixes up to that length are
+    generated; this bounds the explode without losing a match.
     """
     keys = lookup.select(F.col(key_col).alias("_key"), F.col(value_col).alias("_value")).filter(F.col("_key").isNotNull())
     max_len = keys.agg(F.max(F.length("_key"))).first()[0] or 0
-    distinct_probes = probes.select(probe_col).distinct()
-    candidates = distinct_probes.select(
+    candidates = probes.select(probe_col).distinct().select(
         probe_col, F.explode(leading_prefixes(F.col(probe_col), int(max_len))).alias("_cand")
     ).select(probe_col, F.col("_cand.len").alias("_len"), F.col("_cand.prefix").alias("_prefix"))
     hits = candidates.join(broadcast_if_small(keys), F.col("_prefix") == F.col("_key"), "inner")
     best = hits.groupBy(probe_col).agg(
         F.min_by(F.struct(F.col("_value").alias("v")), F.col("_len")).alias("_best")
     )
-    return distinct_probes.join(best, probe_col, "left").select(
-        probe_col,
-        F.when(F.col("_best").isNotNull(), F.col("_best.v")).otherwise(F.lit(default)).alias(out_col),
-    )
+    return probes.join(best, probe_col, "left").withColumn(
+        out_col, F.when(F.col("_best").isNotNull(), F.col("_best.v")).otherwise(F.lit(default))
+    ).drop("_best")
 
 
 def blank_prefix_join(probes: DataFrame, probe_col: str, lookup: DataFrame, key_col: str,

@@ -31,6 +31,7 @@ from quarry.functions.text import drop_one_trailing_cr
 from quarry.operators.ranking import top_k
 from quarry.operators.sessions import sessionize
 from quarry.operators.sets import intersect_distinct, sample_with_replacement, union_all
+from quarry.session import ensure_checkpoint_dir
 from quarry.sinks import write_table, write_text
 from quarry.sources.tables import read_table
 
@@ -263,10 +264,15 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
     """Visits per host: requests separated by more than ``gap_seconds`` of silence
     start a new visit."""
-    requests = access_log_requests(spark, folder).select("host", "ts", "url")
+    ensure_checkpoint_dir(spark)
+    # One row per (host, instant, url) with its request count: computed once,
+    # checkpointed, then read by both the session boundaries and the totals.
+    triples = access_log_requests(spark, folder).groupBy("host", "ts", "url").agg(
+        F.count(F.lit(1)).alias("n")
+    ).checkpoint(eager=True)
     return sessionize(
-        requests, "host", "ts", gap_seconds,
-        [F.count(F.lit(1)).alias("requests"), F.count_distinct("url").alias("urls")],
+        triples, "host", "ts", gap_seconds,
+        [F.sum("n").cast("bigint").alias("requests"), F.count_distinct("url").alias("urls")],
     ).select("host", "session_start", "session_end", "requests", "urls")
 
 

@@ -85,7 +85,7 @@ def makerspaces_by_region_prefix(spark: SparkSession, folder: str) -> DataFrame:
     per_probe = _count_by(_makerspaces(spark, folder), _prefix_probe(F.col("postcode")), "probe")
     regions = shortest_prefix_lookup(per_probe, "probe", postcode_lookup(spark, folder), "postcode", "region",
                                      "region", UNKNOWN_BY_PREFIX)
-    return per_probe.join(regions, "probe", "left").groupBy("region").agg(F.sum("_n").cast("bigint").alias("n"))
+    return regions.groupBy("region").agg(F.sum("_n").cast("bigint").alias("n"))
 
 
 def makerspaces_by_region_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,10 +175,8 @@ def postcode_region_methods(spark: SparkSession, folder: str) -> DataFrame:
              .otherwise(F.col("region")).alias("by_outcode"))
 
     probes = postcodes.withColumn("probe", _prefix_probe(F.col("postcode")))
-    by_prefix = probes.join(
-        shortest_prefix_lookup(probes, "probe", lookup, "postcode", "region", "by_prefix", UNKNOWN_BY_PREFIX),
-        "probe", "left",
-    ).select("postcode", "by_prefix")
+    by_prefix = shortest_prefix_lookup(probes, "probe", lookup, "postcode", "region", "by_prefix",
+                                       UNKNOWN_BY_PREFIX).select("postcode", "by_prefix")
 
     by_join = blank_prefix_join(postcodes, "postcode", _postcodes(spark, folder), "postcode", ["region"]).groupBy(
         "postcode"

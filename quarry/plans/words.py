@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import blank_tokens, words
 from quarry.operators.ranking import with_position
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.files import read_lines
 from quarry.sources.tables import read_table
 
@@ -75,9 +76,12 @@ def word_count_grouped(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_frequencies_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Reader's words (letters and digits, lower-cased) with count and share of all words."""
+    ensure_checkpoint_dir(spark)
+    # The counts are checkpointed so that the total is summed from them
+    # instead of counting the words of the text a second time.
     counts = _lines(spark, folder).select(F.explode(words("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
-    )
+    ).checkpoint(eager=True)
     total = counts.select(F.sum("count")).scalar()
     return counts.select("word", "count", (F.col("count") / total).cast("double").alias("share"))
 
