@@ -276,10 +276,15 @@ def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) ->
     ).select("host", "session_start", "session_end", "requests", "urls")
 
 
-def distinct_hosts_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct hosts per log day (HyperLogLog++, relative error ``rsd``)."""
+def distinct_hosts_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct hosts per log day.
+
+    Each task builds a HyperLogLog sketch of 2^``lg_k`` buckets per day and the
+    sketches are merged (relative standard error about 1.04 / sqrt(2^lg_k),
+    0.8% for the default); no host list is ever shuffled.
+    """
     return access_log_requests(spark, folder).groupBy("log_date").agg(
-        F.approx_count_distinct("host", rsd).cast("double").alias("hosts_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).cast("double").alias("hosts_estimate")
     )
 
 

@@ -86,11 +86,12 @@ def word_frequencies_normalized(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("word", "count", (F.col("count") / total).cast("double").alias("share"))
 
 
-def distinct_words_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reader's words per file (HyperLogLog++, relative
-    error ``rsd``) and the exact number of word occurrences."""
+def distinct_words_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct reader's words per file (mergeable HyperLogLog
+    sketches of 2^``lg_k`` buckets, about 0.8% relative standard error) and the
+    exact number of word occurrences."""
     per_word = _lines(spark, folder).select("file", F.explode(words("line")).alias("word"))
     return per_word.groupBy("file").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("words_estimate"),
         F.count(F.lit(1)).alias("words"),
     )

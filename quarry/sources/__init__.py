@@ -1,6 +1,6 @@
 """Scans: Parquet tables, text lines, CSV files, text folders."""
 
-from quarry.sources.tables import read_table, require_columns, table_path
+from quarry.sources.tables import read_table, require_columns, schema_rows, table_path
 from quarry.sources.files import (
     read_csv_declared,
     read_csv_header,
@@ -12,6 +12,7 @@ from quarry.sources.files import (
 __all__ = [
     "read_table",
     "require_columns",
+    "schema_rows",
     "table_path",
     "read_csv_declared",
     "read_csv_header",

@@ -41,3 +41,9 @@ def require_columns(df: DataFrame, expected: dict[str, T.DataType], what: str) -
             problems.append(f"column {name} is {have[name].simpleString()}, expected {dtype.simpleString()}")
     if problems:
         raise ValueError(f"{what}: input schema differs: " + "; ".join(problems))
+
+
+def schema_rows(df: DataFrame) -> DataFrame:
+    """The schema of ``df`` as data: one row per column (position, name, type, nullable)."""
+    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column string, type string, nullable boolean")
