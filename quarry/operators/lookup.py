@@ -19,13 +19,14 @@ from quarry.functions.postcodes import leading_prefixes, prefixes_before_blanks
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows; a larger side is returned
-    unmarked, so the join falls back to a shuffled (sort-merge) join.
+    The check reads at most ``max_rows + 1`` rows (or takes ``rows`` when the
+    caller already counted them); a larger side is returned unmarked, so the
+    join falls back to a shuffled (sort-merge) join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.limit(max_rows + 1).count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -63,11 +64,12 @@ def shortest_prefix_lookup(probes: DataFrame, probe_col: str, lookup: DataFrame,
     generated; this bounds the explode without losing a match.
     """
     keys = lookup.select(F.col(key_col).alias("_key"), F.col(value_col).alias("_value")).filter(F.col("_key").isNotNull())
-    max_len = keys.agg(F.max(F.length("_key"))).first()[0] or 0
+    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("_key")).alias("longest")).first()
+    max_len = stats["longest"] or 0
     candidates = probes.select(probe_col).distinct().select(
         probe_col, F.explode(leading_prefixes(F.col(probe_col), int(max_len))).alias("_cand")
     ).select(probe_col, F.col("_cand.len").alias("_len"), F.col("_cand.prefix").alias("_prefix"))
-    hits = candidates.join(broadcast_if_small(keys), F.col("_prefix") == F.col("_key"), "inner")
+    hits = candidates.join(broadcast_if_small(keys, rows=stats["n"]), F.col("_prefix") == F.col("_key"), "inner")
     best = hits.groupBy(probe_col).agg(
         F.min_by(F.struct(F.col("_value").alias("v")), F.col("_len")).alias("_best")
     )
