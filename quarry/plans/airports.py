@@ -45,7 +45,7 @@ AIRPORT_SCHEMA = T.StructType([
 ])
 
 _INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ WITH cut AS (
 )
 """
 
-_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
 
 _AIRPORTS = _FIELDS + r"""
 , distinct_lines AS (SELECT DISTINCT line, f FROM fields)
