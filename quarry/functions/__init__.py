@@ -4,6 +4,7 @@ from quarry.functions.fields import (
     field,
     missing_to_null,
     quoted_fields,
+    split_pair,
     tab_fields,
     unquote,
     unquoted_fields,
@@ -32,6 +33,7 @@ __all__ = [
     "field",
     "missing_to_null",
     "quoted_fields",
+    "split_pair",
     "tab_fields",
     "unquote",
     "unquoted_fields",

@@ -50,3 +50,10 @@ def missing_to_null(value: Column) -> Column:
 def tab_fields(line: Column | str) -> Column:
     """Fields of a tab-separated line, empty fields kept."""
     return F.split(_col(line), "\t", -1)
+
+
+def split_pair(line: Column | str, separator: str = " ") -> Column:
+    """(key, value) struct from a line cut at the first ``separator``; the
+    value is NULL when the separator is absent."""
+    parts = F.split(_col(line), separator, 2)
+    return F.struct(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
