@@ -197,24 +197,34 @@ def load_access_logs(spark: SparkSession, folder: str, table_path: str, quaranti
     return report
 
 
-def requests_by_response(spark: SparkSession, folder: str) -> DataFrame:
+def requests_by_response_of(requests: DataFrame) -> DataFrame:
     """Requests and bytes sent per HTTP response code."""
-    return access_log_requests(spark, folder).groupBy("response").agg(
+    return requests.groupBy("response").agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
     )
 
 
-def top_hosts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def requests_by_response(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`requests_by_response_of` over the requests parsed from the log lines of ``folder``."""
+    return requests_by_response_of(access_log_requests(spark, folder))
+
+
+def top_hosts_of(requests: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` hosts with most requests, ties by host, with position 1..k."""
-    counts = access_log_requests(spark, folder).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
+    counts = requests.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
     ranked = top_k(counts, k, [F.col("requests").desc(), F.col("host").asc()])
     return ranked.select("host", "requests", F.col("position").cast("int"))
 
 
-def top_urls(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+def top_hosts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """:func:`top_hosts_of` over the requests parsed from the log lines of ``folder``."""
+    return top_hosts_of(access_log_requests(spark, folder), k=k)
+
+
+def top_urls_of(requests: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most requested URLs with their failed (>= 400) requests."""
-    counts = access_log_requests(spark, folder).groupBy("url").agg(
+    counts = requests.groupBy("url").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("response") >= 400).alias("errors"),
     )
@@ -222,6 +232,11 @@ def top_urls(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return ranked.select("url", "requests", "errors", F.col("position").cast("int"))
 
 
+def top_urls(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """:func:`top_urls_of` over the requests parsed from the log lines of ``folder``."""
+    return top_urls_of(access_log_requests(spark, folder), k=k)
+
+
 def _utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
@@ -230,19 +245,24 @@ def _utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_traffic_of(requests: DataFrame) -> DataFrame:
     """Requests, distinct hosts and bytes per UTC hour of the request time."""
-    return access_log_requests(spark, folder).groupBy(_utc_hour(F.col("ts")).alias("hour")).agg(
+    return requests.groupBy(_utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("host").alias("hosts"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
     )
 
 
-def daily_response_classes(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`hourly_traffic_of` over the requests parsed from the log lines of ``folder``."""
+    return hourly_traffic_of(access_log_requests(spark, folder))
+
+
+def daily_response_classes_of(requests: DataFrame) -> DataFrame:
     """Requests and bytes per UTC day of the request and response class (2xx ...)."""
     cls = F.concat(F.substring(F.col("response").cast("string"), 1, 1), F.lit("xx"))
-    return access_log_requests(spark, folder).groupBy(
+    return requests.groupBy(
         _utc_day(F.col("ts")).alias("day"), cls.alias("class")
     ).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -250,24 +270,34 @@ def daily_response_classes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+def daily_response_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`daily_response_classes_of` over the requests parsed from the log lines of ``folder``."""
+    return daily_response_classes_of(access_log_requests(spark, folder))
+
+
+def late_log_lines_of(requests: DataFrame) -> DataFrame:
     """Per file day: requests, and those that happened before (late) or after
     (early) that day."""
     day = _utc_day(F.col("ts"))
-    return access_log_requests(spark, folder).groupBy("log_date").agg(
+    return requests.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(day < F.col("log_date")).alias("late"),
         F.count_if(day > F.col("log_date")).alias("early"),
     )
 
 
-def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`late_log_lines_of` over the requests parsed from the log lines of ``folder``."""
+    return late_log_lines_of(access_log_requests(spark, folder))
+
+
+def host_sessions_of(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Visits per host: requests separated by more than ``gap_seconds`` of silence
     start a new visit."""
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(requests.sparkSession)
     # One row per (host, instant, url) with its request count: computed once,
     # checkpointed, then read by both the session boundaries and the totals.
-    triples = access_log_requests(spark, folder).groupBy("host", "ts", "url").agg(
+    triples = requests.groupBy("host", "ts", "url").agg(
         F.count(F.lit(1)).alias("n")
     ).checkpoint(eager=True)
     return sessionize(
@@ -276,18 +306,28 @@ def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) ->
     ).select("host", "session_start", "session_end", "requests", "urls")
 
 
-def distinct_hosts_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """:func:`host_sessions_of` over the requests parsed from the log lines of ``folder``."""
+    return host_sessions_of(access_log_requests(spark, folder), gap_seconds=gap_seconds)
+
+
+def distinct_hosts_approx_of(requests: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct hosts per log day.
 
     Each task builds a HyperLogLog sketch of 2^``lg_k`` buckets per day and the
     sketches are merged (relative standard error about 1.04 / sqrt(2^lg_k),
     0.8% for the default); no host list is ever shuffled.
     """
-    return access_log_requests(spark, folder).groupBy("log_date").agg(
+    return requests.groupBy("log_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).cast("double").alias("hosts_estimate")
     )
 
 
+def distinct_hosts_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """:func:`distinct_hosts_approx_of` over the requests parsed from the log lines of ``folder``."""
+    return distinct_hosts_approx_of(access_log_requests(spark, folder), lg_k=lg_k)
+
+
 def _day_lines(spark: SparkSession, folder: str, day: str) -> DataFrame:
     return _log_lines(spark, folder).filter(F.col("log_date") == F.lit(day).cast("date"))
 
@@ -322,6 +362,26 @@ def same_hosts_both_days(spark: SparkSession, folder: str, day_a: str = DEFAULT_
     return intersect_distinct(hosts(day_a), hosts(day_b))
 
 
+def request_reports(spark: SparkSession, table_path: str) -> dict[str, DataFrame]:
+    """The traffic reports over a request table written by :func:`load_access_logs`.
+
+    The expensive part of every report is parsing and de-duplicating the raw
+    lines; a pipeline that loads the request table once and reads it here
+    pays for it once, and each report reads only the columns it needs.
+    """
+    requests = spark.read.parquet(table_path).select([f.name for f in REQUEST_SCHEMA.fields])
+    return {
+        "requests_by_response": requests_by_response_of(requests),
+        "top_hosts": top_hosts_of(requests),
+        "top_urls": top_urls_of(requests),
+        "hourly_traffic": hourly_traffic_of(requests),
+        "daily_response_classes": daily_response_classes_of(requests),
+        "late_log_lines": late_log_lines_of(requests),
+        "host_sessions": host_sessions_of(requests),
+        "distinct_hosts_approx": distinct_hosts_approx_of(requests),
+    }
+
+
 def write_lines(df: DataFrame, path: str) -> None:
     """Write the ``line`` column as text into the new folder ``path``."""
     write_text(df, "line", path)

@@ -172,3 +172,16 @@ def test_survey_counters_match_sql(spark, sf001):
     got = [tuple(r) for r in survey.survey_quality_counters(spark, sf001).collect()]
     want = duck(sf001).execute(survey_sql.SURVEY_QUALITY_COUNTERS).fetchall()
     assert got == [tuple(w) for w in want]
+
+
+def test_reports_from_written_request_table_match_raw(spark, odd):
+    table, quarantine = _new_dir("requests"), _new_dir("bad")
+    access_logs.load_access_logs(spark, odd, table, quarantine)
+    reports = access_logs.request_reports(spark, table)
+    assert set(reports) == {"requests_by_response", "top_hosts", "top_urls", "hourly_traffic",
+                            "daily_response_classes", "late_log_lines", "host_sessions", "distinct_hosts_approx"}
+    for name in ["requests_by_response", "top_hosts", "top_urls", "hourly_traffic", "daily_response_classes",
+                 "late_log_lines", "host_sessions"]:
+        from_table = sorted(map(tuple, reports[name].collect()), key=repr)
+        from_raw = sorted(map(tuple, getattr(access_logs, name)(spark, odd).collect()), key=repr)
+        assert from_table == from_raw, name
