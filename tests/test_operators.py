@@ -160,3 +160,38 @@ def test_sample_with_replacement_size_and_repeats(spark):
     assert s.join(df, "id", "left_anti").count() == 0
     assert s.groupBy("id").count().filter("count > 1").count() > 0
     assert sorted(r["id"] for r in s.collect()) == sorted(r["id"] for r in sample_with_replacement(df, 0.1, 42).collect())
+
+
+def _python_sessions(offsets, gap):
+    out = []
+    for h, ss in offsets.items():
+        sessions, prev = [], None
+        for s in sorted(ss):
+            if prev is None or s - prev > gap:
+                sessions.append([])
+            sessions[-1].append(s)
+            prev = s
+        out.extend((h, sess[0], sess[-1], len(sess)) for sess in sessions)
+    return sorted(out)
+
+
+def test_sessions_across_chunks_match_python(spark):
+    base = dt.datetime(2025, 7, 1)
+    rng = random.Random(11)
+    offsets = {
+        # a host active without a break over many chunks: one session chained through them
+        "steady": list(range(0, 2000, 25)),
+        # sessions ending exactly at a chunk edge and gaps of exactly the limit
+        "edges": [0, 30, 99, 100, 130, 161, 199, 200, 230, 500, 530, 531],
+        "random": sorted(rng.randint(0, 3000) for _ in range(300)),
+        "single": [42],
+    }
+    rows = [(h, base + dt.timedelta(seconds=s)) for h, ss in offsets.items() for s in ss]
+    df = spark.createDataFrame(rows, "host string, ts timestamp")
+    want = [(h, base + dt.timedelta(seconds=a), base + dt.timedelta(seconds=b), n)
+            for h, a, b, n in _python_sessions({h: ss for h, ss in offsets.items()}, 30)]
+    for chunk in (100, 7, 86400):
+        got = sorted(tuple(r) for r in sessionize(
+            df, "host", "ts", 30, [F.count(F.lit(1)).alias("requests")], chunk_seconds=chunk
+        ).select("host", "session_start", "session_end", "requests").collect())
+        assert got == want, chunk
