@@ -6,7 +6,10 @@
   for small results only).
 * ``write_table`` writes Parquet; with ``partition_by`` it replaces only the
   partitions present in the data (dynamic partition overwrite), so rerunning
-  one day replaces that day and leaves the other days alone.
+  one day replaces that day and leaves the other days alone. A table folder
+  gets an ownership marker file (ignored by readers, its name starts with
+  ``_``); an existing folder without the marker is never replaced, so a job
+  can only overwrite tables that this library wrote.
 * ``write_csv`` writes a quoted CSV folder with a header line; leading and
   trailing blanks of values are kept (Spark's CSV writer trims them by default).
 """
@@ -25,12 +28,36 @@ def write_text(df: DataFrame, column: str, path: str, single_file: bool = False)
     out.write.mode("error").text(path)
 
 
+# Marker file in every table folder written by write_table.
+OWNER_MARKER = "_written_by_quarry"
+
+
+def _file_system(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
+
+
+def is_owned_table(spark, path: str) -> bool:
+    """Whether ``path`` is a table folder written by :func:`write_table`."""
+    fs, folder, jvm = _file_system(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(folder, OWNER_MARKER))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Parquet table at ``path``; reruns replace it (or only the partitions written)."""
+    """Parquet table at ``path``; reruns replace it (or only the partitions written).
+
+    Raises ``FileExistsError`` when ``path`` exists but was not written here.
+    """
+    spark = df.sparkSession
+    fs, folder, jvm = _file_system(spark, path)
+    if fs.exists(folder) and not is_owned_table(spark, path):
+        raise FileExistsError(f"{path} exists and was not written by this library; not replacing it")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, OWNER_MARKER), True).close()
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:

@@ -31,6 +31,7 @@ from quarry.plans.words import count_tokens
 from quarry.functions.postcodes import district_before_blank
 from quarry.operators.lookup import exact_lookup
 from quarry.session import work_dir
+from quarry.sinks import write_table
 from quarry.streaming.sinks import read_table_or_empty, read_versioned, versioned_writer
 from quarry.streaming.sources import folder_stream, table_stream
 
@@ -82,7 +83,7 @@ def _ingest_writer(spark: SparkSession, table: str, quarantine: str):
             invalid = classify_log_lines(batch).filter(F.col("kind") == "invalid").select(
                 "source_file", "log_date", "line", "reason"
             )
-            invalid.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            write_table(invalid, f"{quarantine}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from quarry.sinks import write_table
+
 
 def versioned_writer(path: str):
     """``foreachBatch`` function writing each batch into ``path/batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        write_table(batch, os.path.join(path, f"batch_id={batch_id}"))
 
     return write
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import access_logs, airports, listings, makerspaces, numbers, survey, words
+from quarry.sinks import write_table
 from rows import duck, duck_rows
 
 
@@ -134,7 +135,7 @@ def test_survey_load_rerun_replaces(spark, sf001):
 def test_listing_batch_applied_in_place_is_idempotent(spark, sf001):
     table, bad = _new_dir("listings"), _new_dir("listings-bad")
     target, batch = listings.listing_change_sets(spark, sf001)
-    target.write.parquet(table)
+    write_table(target, table)
     once = listings.apply_listing_batch(spark, table, batch, bad)
     rows_once = sorted(map(tuple, spark.read.parquet(table).collect()), key=repr)
     twice = listings.apply_listing_batch(spark, table, batch, bad)
@@ -185,3 +186,11 @@ def test_reports_from_written_request_table_match_raw(spark, odd):
         from_table = sorted(map(tuple, reports[name].collect()), key=repr)
         from_raw = sorted(map(tuple, getattr(access_logs, name)(spark, odd).collect()), key=repr)
         assert from_table == from_raw, name
+
+
+def test_tables_not_written_here_are_never_replaced(spark, sf001):
+    foreign = _new_dir("foreign")
+    spark.range(3).write.parquet(foreign)
+    with pytest.raises(FileExistsError):
+        survey.load_survey(spark, sf001, foreign)
+    assert spark.read.parquet(foreign).count() == 3
