@@ -57,9 +57,10 @@ def _typed_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct valid listings, location stripped of surrounding white space."""
+    """One row per distinct valid input row, location stripped of surrounding
+    white space (rows are compared as they came in, before the stripping)."""
     good, _ = split_by_reason(_typed_listings(spark, folder), _listing_reason())
-    return good.withColumn("location", strip_whitespace("location")).distinct()
+    return good.distinct().withColumn("location", strip_whitespace("location"))
 
 
 def invalid_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Reference SQL (DuckDB dialect) stating what the listing jobs return."""
 
 VALID_LISTINGS = r"""
-SELECT DISTINCT mls, regexp_replace(location, '^\s+|\s+$', '', 'g') AS location, price, bedrooms, bathrooms, size,
+SELECT mls, regexp_replace(location, '^\s+|\s+$', '', 'g') AS location, price, bedrooms, bathrooms, size,
        price_sq_ft, status
-FROM listings
-WHERE mls IS NOT NULL AND price IS NOT NULL AND bedrooms IS NOT NULL AND bathrooms IS NOT NULL AND size IS NOT NULL
-  AND price > 0 AND size > 0 AND bedrooms >= 0 AND status IN ('Regular', 'Short Sale', 'Foreclosure')
+FROM (
+    SELECT DISTINCT * FROM listings
+    WHERE mls IS NOT NULL AND price IS NOT NULL AND bedrooms IS NOT NULL AND bathrooms IS NOT NULL
+      AND size IS NOT NULL AND price > 0 AND size > 0 AND bedrooms >= 0
+      AND status IN ('Regular', 'Short Sale', 'Foreclosure')
+)
 """
 
 LISTINGS_UPSERT = """
