@@ -80,6 +80,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable (see :func:`work_dir`)."""
-    if not _checkpoint_dir(spark):
-        work_dir(spark, "probe")
+    """Make ``DataFrame.checkpoint()`` usable (see :func:`work_dir`).
+
+    A ``spark.checkpoint.dir`` set on the session after the context started is
+    handed to the context; without any setting a local-mode session gets its
+    own folder and a cluster session fails.
+    """
+    try:
+        if spark.sparkContext.getCheckpointDir():
+            return
+    except Exception:
+        pass
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return
+    work_dir(spark, "probe")
