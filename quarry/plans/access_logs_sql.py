@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the access-log jobs return.
+"""Expected-rows SQL (DuckDB dialect) stating what the access-log jobs return.
 
 Each constant is one complete query over the table ``access_logs``; the
 tests run it next to the Spark job and compare the rows.

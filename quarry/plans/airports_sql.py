@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the airport jobs return.
+"""Expected-rows SQL (DuckDB dialect) stating what the airport jobs return.
 
 Fields are cut at commas outside double quotes by masking the commas of
 every quoted stretch (the even-numbered pieces between quote marks), cutting

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the listing jobs return."""
+"""Expected-rows SQL (DuckDB dialect) stating what the listing jobs return."""
 
 VALID_LISTINGS = r"""
 SELECT mls, regexp_replace(location, '^\s+|\s+$', '', 'g') AS location, price, bedrooms, bathrooms, size,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the makerspace jobs return.
+"""Expected-rows SQL (DuckDB dialect) stating what the makerspace jobs return.
 
 The prefix rules are written here as the plain nested-loop conditions
 (``starts_with``) that the Spark jobs avoid at scale.

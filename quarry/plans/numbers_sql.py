@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the number jobs return."""
+"""Expected-rows SQL (DuckDB dialect) stating what the number jobs return."""
 
 _TOKENS = r"""
 WITH lines AS (SELECT row_number() OVER () AS rid, line FROM number_lines),

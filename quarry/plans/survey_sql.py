@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the survey jobs return."""
+"""Expected-rows SQL (DuckDB dialect) stating what the survey jobs return."""
 
 SURVEY_ANSWERS = """
 SELECT response_id, any_value(country) AS country, any_value(age_midpoint) AS age_midpoint,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the word-count jobs return."""
+"""Expected-rows SQL (DuckDB dialect) stating what the word-count jobs return."""
 
 # Tokens of one line: split at single blanks, trailing empty tokens dropped.
 _TOKENS = r"""

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the SQL (DuckDB) on
+"""Every job with expected-rows SQL returns the same rows as the SQL (DuckDB) on
 the sf0.01 tables and on the odd tables (nulls, repeated rows and keys)."""
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, folder_name, job, sql):
+def test_job_matches_expected_sql(spark, folder_name, job, sql):
     from conftest import data_root
     import os
 
