@@ -237,6 +237,26 @@ def top_urls(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return top_urls_of(access_log_requests(spark, folder), k=k)
 
 
+def failing_hosts_of(requests: DataFrame, k: int = 20, min_requests: int = 20) -> DataFrame:
+    """Hosts with at least ``min_requests`` requests, ranked by their share of
+    failed (>= 400) requests, then by failures, then by host; the first ``k``
+    with position 1..k."""
+    per_host = requests.groupBy("host").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("response") >= 400).alias("failures")
+    ).filter(F.col("requests") >= min_requests).withColumn(
+        "failure_share", F.col("failures") / F.col("requests")
+    )
+    order = [F.col("failure_share").desc(), F.col("failures").desc(), F.col("host").asc()]
+    return top_k(per_host, k, order).select(
+        "host", "requests", "failures", "failure_share", F.col("position").cast("int")
+    )
+
+
+def failing_hosts(spark: SparkSession, folder: str, k: int = 20, min_requests: int = 20) -> DataFrame:
+    """:func:`failing_hosts_of` over the requests parsed from the log lines of ``folder``."""
+    return failing_hosts_of(access_log_requests(spark, folder), k=k, min_requests=min_requests)
+
+
 def _utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 

@@ -128,3 +128,13 @@ INTERSECT
 SELECT split_part(line, chr(9), 1) AS host FROM access_logs
 WHERE log_date = DATE '2025-08-01' AND split_part(line, chr(9), 1) NOT IN ('host', '')
 """
+
+FAILING_HOSTS = _REQUESTS + """
+SELECT host, requests, failures, failure_share, CAST(position AS INTEGER) AS position FROM (
+    SELECT host, requests, failures, failures / requests AS failure_share,
+           row_number() OVER (ORDER BY failures / requests DESC, failures DESC, host) AS position
+    FROM (SELECT host, count(*) AS requests, count(*) FILTER (WHERE response >= 400) AS failures
+          FROM requests GROUP BY host)
+    WHERE requests >= 20
+) WHERE position <= 20
+"""

@@ -140,6 +140,22 @@ def load_makerspaces(spark: SparkSession, folder: str, table_path: str, quaranti
     return spark.read.parquet(table_path).count()
 
 
+# Opening month as surveyed: two-digit month, slash, four-digit year.
+OPENED_PATTERN = r"^(0[1-9]|1[0-2])/([0-9]{4})$"
+
+
+def makerspaces_opened_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct makerspaces per year of opening (``mm/yyyy``; anything else is
+    the NULL year), with how many of them report no closing date."""
+    spaces = _makerspaces(spark, folder).distinct()
+    year = F.when(F.col("opened").rlike(OPENED_PATTERN),
+                  F.regexp_extract("opened", OPENED_PATTERN, 2).cast("int"))
+    still_open = F.col("closed").isNull() | (strip_whitespace("closed") == "")
+    return spaces.groupBy(year.alias("year")).agg(
+        F.count(F.lit(1)).alias("makerspaces"), F.count_if(still_open).alias("still_open")
+    ).orderBy(F.col("year").asc_nulls_first())
+
+
 def makerspaces_per_region_population(spark: SparkSession, folder: str) -> DataFrame:
     """Makerspaces per region against the region's population (per 100,000)."""
     lookup = postcode_lookup(spark, folder, ["population"]).filter(

@@ -94,3 +94,12 @@ POSTCODE_REGION_METHODS = _LOOKUP + r"""
 SELECT o.postcode, by_outcode, by_prefix, by_join, by_outcode IS DISTINCT FROM by_prefix AS differs
 FROM o JOIN p ON o.postcode = p.postcode JOIN j ON o.postcode = j.postcode
 """
+
+MAKERSPACES_OPENED_BY_YEAR = r"""
+SELECT CASE WHEN regexp_full_match(opened, '(0[1-9]|1[0-2])/([0-9]{4})')
+            THEN CAST(regexp_extract(opened, '(0[1-9]|1[0-2])/([0-9]{4})', 2) AS INTEGER) END AS year,
+       count(*) AS makerspaces,
+       count(*) FILTER (WHERE closed IS NULL OR regexp_replace(closed, '^\s+|\s+$', '', 'g') = '') AS still_open
+FROM (SELECT DISTINCT * FROM makerspaces)
+GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""

@@ -177,6 +177,17 @@ def median_salary_by_country_approx(spark: SparkSession, folder: str, accuracy:
     )
 
 
+def salary_by_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """Per experience range as written (missing is one group): answers, answers
+    giving a salary and their mean salary, from least to most experience."""
+    return _survey(spark, folder).groupBy("experience_range").agg(
+        F.min("experience_midpoint").alias("experience_midpoint"),
+        F.count(F.lit(1)).alias("answers"),
+        F.count("salary_midpoint").alias("with_salary"),
+        F.avg("salary_midpoint").alias("avg_salary"),
+    ).orderBy(F.col("experience_midpoint").asc_nulls_first(), F.col("experience_range").asc_nulls_first())
+
+
 def survey_csv_roundtrip(spark: SparkSession, folder: str, print_schema: bool = False) -> DataFrame:
     """Export every answer as a quoted CSV folder with a header, then read it
     back under a declared schema (response_id bigint, midpoints double)."""

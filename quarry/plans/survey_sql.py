@@ -85,3 +85,10 @@ SELECT count(*) AS total,
            + coalesce(strlen(job_satisfaction), 0)) AS BIGINT) AS text_bytes
 FROM survey_responses
 """
+
+SALARY_BY_EXPERIENCE = """
+SELECT experience_range, min(experience_midpoint) AS experience_midpoint, count(*) AS answers,
+       count(salary_midpoint) AS with_salary, avg(salary_midpoint) AS avg_salary
+FROM survey_responses GROUP BY experience_range
+ORDER BY 2 NULLS FIRST, 1 NULLS FIRST
+"""

@@ -35,6 +35,7 @@ CASES = [
     (access_logs.log_file_quality, access_logs_sql.LOG_FILE_QUALITY),
     (access_logs.union_log_days, access_logs_sql.UNION_LOG_DAYS),
     (access_logs.same_hosts_both_days, access_logs_sql.SAME_HOSTS_BOTH_DAYS),
+    (access_logs.failing_hosts, access_logs_sql.FAILING_HOSTS),
     (airports.airports, airports_sql.AIRPORTS),
     (airports.airports_first_by_id, airports_sql.AIRPORTS_FIRST_BY_ID),
     (airports.airports_in_usa, airports_sql.AIRPORTS_IN_USA),
@@ -61,6 +62,7 @@ CASES = [
     (survey.technology_usage, survey_sql.TECHNOLOGY_USAGE),
     (survey.survey_csv_roundtrip, survey_sql.SURVEY_CSV_ROUNDTRIP),
     (survey.survey_quality_counters, survey_sql.SURVEY_QUALITY_COUNTERS),
+    (survey.salary_by_experience, survey_sql.SALARY_BY_EXPERIENCE),
     (listings.valid_listings, listings_sql.VALID_LISTINGS),
     (listings.listings_upsert, listings_sql.LISTINGS_UPSERT),
     (listings.avg_price_by_bedrooms, listings_sql.AVG_PRICE_BY_BEDROOMS),
@@ -76,6 +78,7 @@ CASES = [
     (makerspaces.makerspaces_clean, makerspaces_sql.MAKERSPACES_CLEAN),
     (makerspaces.makerspaces_per_region_population, makerspaces_sql.MAKERSPACES_PER_REGION_POPULATION),
     (makerspaces.postcode_region_methods, makerspaces_sql.POSTCODE_REGION_METHODS),
+    (makerspaces.makerspaces_opened_by_year, makerspaces_sql.MAKERSPACES_OPENED_BY_YEAR),
     (words.word_count, words_sql.WORD_COUNT),
     (words.word_count_sorted, words_sql.WORD_COUNT_SORTED),
     (words.word_count_per_file, words_sql.WORD_COUNT_PER_FILE),
