@@ -95,7 +95,7 @@ def _typed_airport(f: Column) -> list[Column]:
 
 
 def _airport_candidates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(distinct valid lines with a count of distinct lines per id, invalid lines)."""
+    """(typed rows of the distinct valid lines, distinct invalid lines with a reason)."""
     lines = _lines(spark, folder).distinct().withColumn("f", unquoted_fields("line"))
     valid, invalid = split_by_reason(lines, _airport_reason(F.col("f")))
     typed = valid.select("line", *_typed_airport(F.col("f")))

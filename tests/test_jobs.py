@@ -194,3 +194,13 @@ def test_tables_not_written_here_are_never_replaced(spark, sf001):
     with pytest.raises(FileExistsError):
         survey.load_survey(spark, sf001, foreign)
     assert spark.read.parquet(foreign).count() == 3
+
+
+def test_pair_writers_write_comma_blank_lines(spark, odd):
+    out = _new_dir("latitude")
+    rows = airports.airports_by_latitude(spark, odd)
+    airports.write_name_value_pairs(rows, "name", "latitude", out)
+    written = sorted(r["value"] for r in spark.read.text(out).collect())
+    assert written == sorted(f"{r['name']}, {r['latitude']}" for r in rows.collect())
+    with pytest.raises(Exception):
+        airports.write_name_value_pairs(rows, "name", "latitude", out)
