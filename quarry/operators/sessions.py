@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 DAY_SECONDS = 86400
 
 
@@ -40,10 +42,13 @@ def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int,
 
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us")
     prev = F.lag("_us").over(in_chunk)
+    ensure_checkpoint_dir(events.sparkSession)
+    # Checkpointed: the local sessions feed both the chunk summaries and the
+    # final mapping, and must not be recomputed (distinct + window) for each.
     local = instants.withColumn("_new", prev.isNull() | (F.col("_us") - prev > gap)).withColumn(
         "_local_start",
         F.max(F.when(F.col("_new"), F.col("_us"))).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
-    )
+    ).select(key, ts, "_us", "_chunk", "_local_start").checkpoint(eager=True)
 
     summary = local.groupBy(key, "_chunk").agg(
         F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_local_start").alias("_last_local")
