@@ -195,3 +195,46 @@ def test_sessions_across_chunks_match_python(spark):
             df, "host", "ts", 30, [F.count(F.lit(1)).alias("requests")], chunk_seconds=chunk
         ).select("host", "session_start", "session_end", "requests").collect())
         assert got == want, chunk
+
+
+def test_prefix_operators_match_brute_force_on_random_rows(spark):
+    # made-up keys and probes from a tiny alphabet, so prefixes, blanks, empty
+    # strings and repeats collide often
+    rng = random.Random(5)
+    alphabet = "AB1 "
+
+    def word(n):
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, n)))
+
+    keys = [(i, rng.choice([word(3), None]) if i % 9 == 0 else word(3), f"r{i % 4}") for i in range(60)]
+    probes = [word(7) for _ in range(200)] + [None]
+    lookup = spark.createDataFrame(keys, "row_no int, postcode string, region string")
+    probe_df = spark.createDataFrame([(p, i) for i, p in enumerate(probes)], "postcode string, id int")
+
+    joined = sorted((r["id"], r["region"] or "") for r in
+                    blank_prefix_join(probe_df, "postcode", lookup, "postcode", ["region"]).collect())
+    want = []
+    for i, p in enumerate(probes):
+        hits = [reg for _, k, reg in keys if p is not None and p.startswith((k or "") + " ")]
+        if hits:
+            want.extend((i, reg) for reg in hits)
+        else:
+            want.append((i, ""))
+    assert joined == sorted(want)
+
+    latest = {}
+    for row_no, k, reg in sorted((r for r in keys if r[1] is not None), key=lambda r: r[0]):
+        latest[k] = reg
+    table = last_wins(lookup.filter("postcode is not null"), "postcode", ["region"], "row_no")
+    stripped = [("".join((p or "").split()),) for p in probes]
+    got = {r["probe"]: r["region"] for r in shortest_prefix_lookup(
+        spark.createDataFrame(stripped, "probe string"), "probe", table, "postcode", "region", "region", "Unknow"
+    ).collect()}
+
+    def loop(p):
+        for n in range(1, len(p) + 1):
+            if p[:n] in latest:
+                return latest[p[:n]]
+        return "Unknow"
+
+    assert got == {p: loop(p) for (p,) in stripped}
