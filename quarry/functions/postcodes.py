@@ -50,7 +50,10 @@ def leading_prefixes(probe: Column | str, max_len: Column | int) -> Column:
     top = F.least(F.length(probe), max_len if isinstance(max_len, Column) else F.lit(max_len))
     return F.when(
         probe.isNotNull() & (top >= 1),
-        F.transform(F.sequence(F.lit(1), top), lambda i: F.struct(i.alias("len"), probe.substr(F.lit(1), i).alias("prefix"))),
+        F.transform(
+            F.sequence(F.lit(1), top),
+            lambda i: F.struct(i.alias("len"), probe.substr(F.lit(1), i).alias("prefix")),
+        ),
     ).otherwise(F.array().cast("array<struct<len:int,prefix:string>>"))
 
 

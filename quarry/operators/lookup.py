@@ -63,7 +63,9 @@ def shortest_prefix_lookup(probes: DataFrame, probe_col: str, lookup: DataFrame,
     longest key cannot match, so only prefixes up to that length are
     generated; this bounds the explode without losing a match.
     """
-    keys = lookup.select(F.col(key_col).alias("_key"), F.col(value_col).alias("_value")).filter(F.col("_key").isNotNull())
+    keys = lookup.select(F.col(key_col).alias("_key"), F.col(value_col).alias("_value")).filter(
+        F.col("_key").isNotNull()
+    )
     stats = keys.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("_key")).alias("longest")).first()
     max_len = stats["longest"] or 0
     candidates = probes.select(probe_col).distinct().select(
@@ -93,5 +95,7 @@ def blank_prefix_join(probes: DataFrame, probe_col: str, lookup: DataFrame, key_
     side = lookup.select(F.coalesce(F.col(key_col), F.lit("")).alias("_key"), *value_cols)
     distinct_probes = probes.select(probe_col).distinct().filter(F.col(probe_col).isNotNull())
     cands = distinct_probes.select(probe_col, F.explode(prefixes_before_blanks(F.col(probe_col))).alias("_cand"))
-    matches = cands.join(broadcast_if_small(side), F.col("_cand") == F.col("_key"), "inner").select(probe_col, *value_cols)
+    matches = cands.join(broadcast_if_small(side), F.col("_cand") == F.col("_key"), "inner").select(
+        probe_col, *value_cols
+    )
     return probes.join(matches, probe_col, "left")

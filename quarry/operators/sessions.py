@@ -70,7 +70,8 @@ def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int,
     ).select(key, "_chunk", "_first", "_first_start")
 
     starts = local.join(summary, [key, "_chunk"], "inner")
-    true_start = F.when(F.col("_local_start") == F.col("_first"), F.col("_first_start")).otherwise(F.col("_local_start"))
+    starts_here = F.col("_local_start") == F.col("_first")
+    true_start = F.when(starts_here, F.col("_first_start")).otherwise(F.col("_local_start"))
     return starts.select(key, ts, F.timestamp_micros(true_start).alias("session_start"))
 
 

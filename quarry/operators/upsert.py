@@ -22,6 +22,8 @@ def merge_by_key(target: DataFrame, batch: DataFrame, key: str) -> tuple[DataFra
     per_key = batch_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     tagged = batch_rows.join(per_key, key, "inner")
     apply = tagged.filter(F.col("_n") == 1).drop("_n")
-    rejected = tagged.filter(F.col("_n") > 1).drop("_n").withColumn("reason", F.lit("several distinct batch rows for the key"))
+    rejected = tagged.filter(F.col("_n") > 1).drop("_n").withColumn(
+        "reason", F.lit("several distinct batch rows for the key")
+    )
     kept = target.join(apply.select(key), key, "left_anti")
     return kept.unionByName(apply), rejected

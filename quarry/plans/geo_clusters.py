@@ -37,7 +37,9 @@ def cluster_points(points: DataFrame, k: int, seed: int = 7, max_iter: int = 40)
         norm = math.sqrt(cx * cx + cy * cy + cz * cz) or 1.0
         centres.append((i, math.degrees(math.asin(max(-1.0, min(1.0, cz / norm)))), math.degrees(math.atan2(cy, cx))))
     spark = points.sparkSession
-    centre_df = F.broadcast(spark.createDataFrame(centres, "cluster int, centre_latitude double, centre_longitude double"))
+    centre_df = F.broadcast(
+        spark.createDataFrame(centres, "cluster int, centre_latitude double, centre_longitude double")
+    )
     assigned = model.transform(features).drop("features").join(centre_df, "cluster")
     dot = (F.col("x") * F.cos(F.radians("centre_latitude")) * F.cos(F.radians("centre_longitude"))
            + F.col("y") * F.cos(F.radians("centre_latitude")) * F.sin(F.radians("centre_longitude"))

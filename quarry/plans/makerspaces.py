@@ -120,16 +120,20 @@ def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _no_postcode() -> Column:
+    return F.when(F.col("postcode_clean").isNull(), F.lit("no usable postcode"))
+
+
 def makerspaces_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct makerspace rows with parsed time, normalised postcode and a
     usable e-mail; rows without a usable postcode are left out."""
-    good, _ = split_by_reason(_cleaned(spark, folder), F.when(F.col("postcode_clean").isNull(), F.lit("no usable postcode")))
+    good, _ = split_by_reason(_cleaned(spark, folder), _no_postcode())
     return good.select("name", "submitted", "postcode_clean", "email")
 
 
 def makerspaces_without_postcode(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: distinct makerspace rows without a usable postcode."""
-    _, bad = split_by_reason(_cleaned(spark, folder), F.when(F.col("postcode_clean").isNull(), F.lit("no usable postcode")))
+    _, bad = split_by_reason(_cleaned(spark, folder), _no_postcode())
     return bad
 
 

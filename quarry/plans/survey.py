@@ -155,11 +155,15 @@ def _items(list_column: str) -> Column:
     return F.array_distinct(F.filter(items, lambda x: x != ""))
 
 
+def _tagged(item: Column, used: int, wanted: int) -> Column:
+    return F.struct(item.alias("technology"), F.lit(used).alias("u"), F.lit(wanted).alias("w"))
+
+
 def technology_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Answers naming each technology as used and as wanted (one scan, one shuffle)."""
     tagged = F.concat(
-        F.transform(_items("tech_do"), lambda t: F.struct(t.alias("technology"), F.lit(1).alias("u"), F.lit(0).alias("w"))),
-        F.transform(_items("tech_want"), lambda t: F.struct(t.alias("technology"), F.lit(0).alias("u"), F.lit(1).alias("w"))),
+        F.transform(_items("tech_do"), lambda t: _tagged(t, used=1, wanted=0)),
+        F.transform(_items("tech_want"), lambda t: _tagged(t, used=0, wanted=1)),
     )
     exploded = _survey(spark, folder).select(F.explode(tagged).alias("t"))
     return exploded.groupBy(F.col("t.technology").alias("technology")).agg(
@@ -188,7 +192,7 @@ def salary_by_experience(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy(F.col("experience_midpoint").asc_nulls_first(), F.col("experience_range").asc_nulls_first())
 
 
-def survey_csv_roundtrip(spark: SparkSession, folder: str, print_schema: bool = False) -> DataFrame:
+def survey_csv_roundtrip(spark: SparkSession, folder: str, print_schema: bool = True) -> DataFrame:
     """Export every answer as a quoted CSV folder with a header, then read it
     back under a declared schema (response_id bigint, midpoints double)."""
     survey = _survey(spark, folder)
