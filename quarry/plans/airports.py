@@ -197,15 +197,21 @@ def airports_uppercase_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airports_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Per exact country field, the names of its lines sorted in binary order.
+    """Per exact country field, the names of its lines sorted in binary order,
+    repeated lines giving repeated names.
 
-    The list of one country is one result value, so it is built in one task;
-    ``collect_list`` still combines partial lists per input partition first.
+    Names are first counted per (country, name), so repeats collapse before
+    the shuffle and the per-country list is sorted over distinct names; the
+    list of one country is still one result value built in one task.
     """
     f = F.col("f")
-    return _with_fields(spark, folder).filter(F.size(f) >= 4).groupBy(
-        field(f, 4).alias("country")
-    ).agg(F.array_sort(F.collect_list(field(f, 2))).alias("names"))
+    per_name = _with_fields(spark, folder).filter(F.size(f) >= 4).groupBy(
+        field(f, 4).alias("country"), field(f, 2).alias("name")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    sorted_names = F.array_sort(F.collect_list(F.struct("name", "n")))
+    return per_name.groupBy("country").agg(
+        F.flatten(F.transform(sorted_names, lambda x: F.array_repeat(x["name"], x["n"].cast("int")))).alias("names")
+    )
 
 
 def airport_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
