@@ -192,7 +192,9 @@ def load_access_logs(spark: SparkSession, folder: str, table_path: str, quaranti
         invalid = invalid.filter(F.col("log_date").isin(day_list))
         files = _log_lines(spark, folder).filter(F.col("log_date").isin(day_list)).select("source_file").distinct()
         report = report.join(files, "source_file", "left_semi")
-    write_table(requests, table_path, partition_by=["log_date"])
+    # Files sorted by source file inside each day, so that lookups of a few
+    # files (the streaming load) skip most row groups.
+    write_table(requests.sortWithinPartitions("log_date", "source_file"), table_path, partition_by=["log_date"])
     write_table(invalid, quarantine_path, partition_by=["log_date"])
     return report
 

@@ -74,12 +74,19 @@ def _ingest_writer(spark: SparkSession, table: str, quarantine: str):
         batch = batch.persist()
         try:
             new = requests_from_lines(batch, with_line_key=True)
-            days = [r["log_date"] for r in new.select("log_date").distinct().collect()]
-            existing = read_table_or_empty(
-                spark, table, new.schema
-            ).filter(F.col("log_date").isin(days)).select("source_file", "line_key")
+            # The (day, file) pairs of one batch are few (bounded by the files
+            # per trigger): they prune the table to its day partitions and,
+            # through the per-file sort of the written files, to row groups.
+            touched = new.select("log_date", "source_file").distinct().collect()
+            days = sorted({r["log_date"] for r in touched})
+            files = sorted({r["source_file"] for r in touched})
+            existing = read_table_or_empty(spark, table, new.schema).filter(
+                F.col("log_date").isin(days) & F.col("source_file").isin(files)
+            ).select("source_file", "line_key")
             fresh = new.join(existing, ["source_file", "line_key"], "left_anti")
-            fresh.write.mode("append").partitionBy("log_date").parquet(table)
+            fresh.sortWithinPartitions("log_date", "source_file").write.mode("append").partitionBy(
+                "log_date"
+            ).parquet(table)
             invalid = classify_log_lines(batch).filter(F.col("kind") == "invalid").select(
                 "source_file", "log_date", "line", "reason"
             )
