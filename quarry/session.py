@@ -24,8 +24,11 @@ def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partiti
 
     AQE re-plans joins and coalesces small shuffle partitions at run time, and
     splits skewed join partitions; the session time zone is UTC so that
-    timestamps print as they are stored. On a cluster pass the real master and
-    a shuffle partition count sized to the data (about 128-256 MB per task).
+    timestamps print as they are stored. Checkpoint files are removed once the
+    checkpointed DataFrame is no longer referenced, so repeated jobs do not
+    pile up intermediate data in the shared folder. On a cluster pass the real
+    master and a shuffle partition count sized to the data (about 128-256 MB
+    per task).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -35,6 +38,7 @@ def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partiti
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
