@@ -5,6 +5,7 @@ from quarry.operators.lookup import (
     broadcast_if_small,
     exact_lookup,
     last_wins,
+    lookup_size,
     shortest_prefix_lookup,
 )
 from quarry.operators.quality import count_with_observed, split_by_reason
@@ -18,6 +19,7 @@ __all__ = [
     "broadcast_if_small",
     "exact_lookup",
     "last_wins",
+    "lookup_size",
     "shortest_prefix_lookup",
     "count_with_observed",
     "split_by_reason",

@@ -15,19 +15,37 @@ from pyspark.sql import functions as F
 
 from quarry.functions.postcodes import leading_prefixes, prefixes_before_blanks
 
-# Largest lookup broadcast to every task; above it the join shuffles both sides.
+# Largest lookup broadcast to every executor, in rows and in bytes; above
+# either bound the join shuffles both sides instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+def lookup_size(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[int, int]:
+    """(rows, bytes) of ``df``, reading at most ``max_rows + 1`` rows.
 
-    The check reads at most ``max_rows + 1`` rows (or takes ``rows`` when the
-    caller already counted them); a larger side is returned unmarked, so the
-    join falls back to a shuffled (sort-merge) join.
+    Bytes are the length of each row written as JSON, an overestimate of the
+    row's size in a broadcast hash table for the short text keys and values
+    of lookups; past ``max_rows`` the figures are partial but already too big.
     """
-    n = df.limit(max_rows + 1).count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    got = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")
+    ).first()
+    return int(got["rows"]), int(got["bytes"])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES,
+                       size: tuple[int, int] | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows and
+    ``max_bytes`` bytes.
+
+    The check (:func:`lookup_size`) reads at most ``max_rows + 1`` rows, or
+    ``size`` is taken when the caller already measured it; a larger side is
+    returned unmarked, so the join falls back to a shuffled (sort-merge) join.
+    """
+    rows, nbytes = lookup_size(df, max_rows) if size is None else size
+    return F.broadcast(df) if rows <= max_rows and nbytes <= max_bytes else df
 
 
 def last_wins(df: DataFrame, key: str, value_cols: list[str], order_col: str) -> DataFrame:
@@ -66,12 +84,16 @@ def shortest_prefix_lookup(probes: DataFrame, probe_col: str, lookup: DataFrame,
     keys = lookup.select(F.col(key_col).alias("_key"), F.col(value_col).alias("_value")).filter(
         F.col("_key").isNotNull()
     )
-    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("_key")).alias("longest")).first()
+    row_bytes = F.octet_length(F.to_json(F.struct("_key", "_value")))
+    stats = keys.agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes"),
+        F.max(F.length("_key")).alias("longest"),
+    ).first()
     max_len = stats["longest"] or 0
     candidates = probes.select(probe_col).distinct().select(
         probe_col, F.explode(leading_prefixes(F.col(probe_col), int(max_len))).alias("_cand")
     ).select(probe_col, F.col("_cand.len").alias("_len"), F.col("_cand.prefix").alias("_prefix"))
-    hits = candidates.join(broadcast_if_small(keys, rows=stats["n"]), F.col("_prefix") == F.col("_key"), "inner")
+    hits = candidates.join(broadcast_if_small(keys, size=(stats["n"], stats["bytes"])), F.col("_prefix") == F.col("_key"), "inner")
     best = hits.groupBy(probe_col).agg(
         F.min_by(F.struct(F.col("_value").alias("v")), F.col("_len")).alias("_best")
     )

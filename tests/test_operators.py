@@ -14,6 +14,7 @@ from quarry.operators import (
     exact_lookup,
     intersect_distinct,
     last_wins,
+    lookup_size,
     merge_by_key,
     sample_with_replacement,
     sessionize,
@@ -90,6 +91,16 @@ def test_broadcast_if_small_checks_size(spark):
     assert broadcast_if_small(big, max_rows=10) is big
 
 
+def test_broadcast_if_small_checks_bytes(spark):
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(20)], "id long, v string")
+    rows, nbytes = lookup_size(wide)
+    assert rows == 20 and 20 * 1000 < nbytes < 20 * 1100
+    assert broadcast_if_small(wide, max_bytes=10_000) is wide
+    joined = spark.range(100).join(broadcast_if_small(wide, max_bytes=100_000), "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert lookup_size(wide.filter("id < 0")) == (0, 0)
+
+
 def test_top_k_positions_and_ties(spark):
     df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5), ("d", 1)], "w string, n int")
     got = [tuple(r) for r in top_k(df, 3, [F.col("n").desc(), F.col("w")]).collect()]
