@@ -37,6 +37,8 @@ def cluster_points(points: DataFrame, k: int, seed: int = 7, max_iter: int = 40)
         norm = math.sqrt(cx * cx + cy * cy + cz * cz) or 1.0
         centres.append((i, math.degrees(math.asin(max(-1.0, min(1.0, cz / norm)))), math.degrees(math.atan2(cy, cx))))
     spark = points.sparkSession
+    # One row per centre: k rows, which the fitted model already holds on the
+    # driver, so the broadcast is bounded by k and not by the airports.
     centre_df = F.broadcast(
         spark.createDataFrame(centres, "cluster int, centre_latitude double, centre_longitude double")
     )
