@@ -28,9 +28,11 @@ def lookup_size(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[int,
     row's size in a broadcast hash table for the short text keys and values
     of lookups; past ``max_rows`` the figures are partial but already too big.
     """
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    got = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")
+    # Row sizes are worked out before the limit, in every task; the limit then
+    # gathers at most max_rows + 1 numbers for the count and the sum.
+    sizes = df.select(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).alias("_bytes"))
+    got = sizes.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("bytes")
     ).first()
     return int(got["rows"]), int(got["bytes"])
 
