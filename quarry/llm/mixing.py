@@ -80,7 +80,7 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, share:
     targets = source_targets(sizes, weights, share, max_repeats)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1))
     rest = F.col("target") - F.col("passes") * F.col("source_size")
-    plan = targets.withColumn("passes", passes.cast("int")).withColumn("rest", F.greatest(rest, F.lit(0.0)))
+    plan = targets.withColumn("passes", passes.cast("int")).withColumn("rest", F.greatest(rest, F.lit(0.0))).checkpoint()
     sent = running_totals(sized, "key", "order", "size", sized.count())
     queued = sent.join(broadcast_if_small(plan), "key")
     done = F.col("before") + F.col("size")
@@ -99,7 +99,7 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, share:
     in_budget = F.sum("next.size").over(by_finish) <= left
     cut = per_source.withColumn("finish", finish).withColumn("in_budget", in_budget)
     last = F.when(F.col("next").isNotNull() & F.col("in_budget"), F.col("next.order")).otherwise(F.col("last_hash"))
-    return cut.select("key", "source_size", "target", "passes", last.alias("last_hash"))
+    return cut.select("key", "source_size", "target", "passes", last.alias("last_hash")).checkpoint()
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
