@@ -91,11 +91,12 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """Per language over all its documents: (lang, common, usual_words, usual_classes).
+    """Per language over all its documents: (lang, common, usual_words, usual_classes, longest).
 
-    ``common`` are its most common words in lower case, ``usual_words`` their
+    ``common`` are its most common words as written, ``usual_words`` their
     shares of all words with the share of all other words first, and
-    ``usual_classes`` the shares of the character classes.
+    ``usual_classes`` the shares of the character classes. ``longest`` is the
+    length of the longest common word.
     """
     measured = _measured(docs)
     counts = measured.select("lang", _class_counts(F.col("text")).alias("classes"))
@@ -103,7 +104,7 @@ def language_references(docs: DataFrame) -> DataFrame:
         F.array(*[F.sum(F.col("classes")[i]) for i in range(CHARACTER_CLASSES)]).alias("classes")
     )
     words = measured.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(
-        F.expr(f"approx_top_k(lower(word), {COMMON_WORDS}, {TRACKED_WORDS})").alias("top"),
+        F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})").alias("top"),
         F.count(F.lit(1)).alias("n_words"),
     )
     known = F.transform("top", lambda x: x["count"])
@@ -112,23 +113,23 @@ def language_references(docs: DataFrame) -> DataFrame:
         "lang", shares(F.col("classes")).alias("usual_classes"),
         F.coalesce(F.transform("top", lambda x: x["item"]), F.array().cast("array<string>")).alias("common"),
         shares(F.coalesce(F.concat(F.array(other), known), F.array(F.lit(0).cast("bigint")))).alias("usual_words"),
+        F.coalesce(F.array_max(F.transform("top", lambda x: F.length(x["item"]))), F.lit(0)).alias("longest"),
     )
 
 
-def _common_counts(words: Column, common: Column) -> Column:
-    """How many of ``words`` are none of ``common``, and how many are each of them."""
-    longest = F.array_max(F.transform(common, F.length))
-    found = F.transform(
-        words,
-        lambda word: F.when(F.length(word) <= longest, F.array_position(common, F.lower(word))).otherwise(F.lit(0)).cast("bigint"),
+def _common_counts(words: Column, common: Column, longest: Column) -> Column:
+    """How many of ``words`` are none of ``common`` (of up to ``longest`` characters), and how many are each of them."""
+    places = F.transform(
+        words, lambda word: F.when(F.length(word) <= longest, F.array_position(common, word)).otherwise(F.lit(0).cast("bigint"))
     )
-    # With every place 0 .. n+1 added once, the sorted places start each run of equals exactly once.
-    places = F.sequence(F.lit(0).cast("bigint"), F.size(common).cast("bigint") + 1)
-    runs = F.transform(F.array(F.sort_array(F.concat(found, places))), lambda in_order: F.transform(
-        F.slice(places, 1, F.size(common) + 1),
-        lambda k: F.array_position(in_order, k + 1) - F.array_position(in_order, k) - 1,
+    # With every place 1 .. n+1 added once, the sorted places start each run of equals exactly once.
+    every = F.sequence(F.lit(1).cast("bigint"), F.size(common).cast("bigint") + 1)
+    in_order = F.sort_array(F.concat(F.array_remove(places, F.lit(0).cast("bigint")), every))
+    counts = F.transform(F.array(in_order), lambda found: F.concat(
+        F.array((F.size(words) + F.size(every) - F.size(found)).cast("bigint")),
+        F.transform(F.slice(every, 1, F.size(common)), lambda k: F.array_position(found, k + 1) - F.array_position(found, k) - 1),
     ))
-    return F.element_at(runs, 1)
+    return F.element_at(counts, 1)
 
 
 def quality_rules(docs: DataFrame, max_class_distance: float = MAX_CLASS_DISTANCE,
@@ -147,7 +148,7 @@ def quality_rules(docs: DataFrame, max_class_distance: float = MAX_CLASS_DISTANC
     counted = (
         _measured(docs).join(usual, "lang", "left")
         .withColumns({"grams": grams, "lines": lines, "n_words": F.size("words").cast("bigint"),
-                      "classes": _class_counts(F.col("text")), "found": _common_counts(F.col("words"), F.col("common"))})
+                      "classes": _class_counts(F.col("text")), "found": _common_counts(F.col("words"), F.col("common"), F.col("longest"))})
         .withColumns({"spots": spots, "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint")})
         .withColumns({"n_repeat_words": n_repeat, "class_distance": js_distance(shares(F.col("classes")), F.col("usual_classes")),
                       "word_distance": js_distance(shares(F.col("found")), F.col("usual_words"))})
