@@ -4,7 +4,7 @@ Pieces of few different sizes have to be cut from as few bins of one capacity as
 possible. A linear program decides how often each pattern (pieces that fit in one
 bin) is used. It starts from patterns of one size; its dual prices say what a
 piece of each size is worth, and an unbounded knapsack over those prices finds
-the best new pattern, until no pattern is worth more than the bin it takes.
+the best new pattern, until no pattern is worth more than the bin it takes (up to GAP).
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 import numpy as np
 
 MAX_COLUMNS = 20_000
+# Once no pattern is worth more than 1 + GAP bins, the plan is within that factor of the best one.
+GAP = 1e-2
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -49,7 +51,7 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple
     for _ in range(MAX_COLUMNS):
         prices = inverse.sum(axis=0)
         pattern = best_pattern(prices, sizes, capacity)
-        if pattern @ prices <= 1 + 1e-7:
+        if pattern @ prices <= 1 + GAP:
             break
         change = inverse @ pattern
         ratio = np.where(change > 1e-9, used / np.where(change > 1e-9, change, 1), np.inf)

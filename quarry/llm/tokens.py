@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -67,7 +68,8 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
         splitter = self.tokenizer.pre_tokenizer
         split = json.loads(splitter.__getstate__()) if splitter else {}
         self.in_pieces = (
@@ -77,12 +79,12 @@ class TextEncoder:
         self.words = _Words(self._encode_word)
 
     def _encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of one word of the split rule, without the cost of splitting and aligning it."""
         letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], self.dtype).tobytes()
+        return array(self.code, [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
         if LATIN_ONLY.fullmatch(piece):
@@ -100,7 +102,11 @@ class TextEncoder:
         pieces = cut.flatten().dictionary_encode()
         code = np.array(pieces.indices)
         known = pieces.dictionary.to_pylist()
-        table = [self._encode_piece(" " + piece) for piece in known]
+        words = self.words
+        # Most pieces are one plain word, which needs no splitting.
+        table = [
+            words[" " + piece] if piece.isascii() and piece.isalpha() else self._encode_piece(" " + piece) for piece in known
+        ]
         # The first piece follows no blank, so it gets an entry of its own. A text with runs of blanks is
         # encoded as that entry, and its other pieces stand for nothing.
         runs = np.flatnonzero(pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False))
