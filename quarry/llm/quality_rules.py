@@ -59,17 +59,23 @@ def _class_counts(text: Column) -> Column:
     return F.array(*some, length - total)
 
 
-def repeat_words(words: Column, grams: str = "grams", spots: str = "spots") -> tuple[Column, Column, Column]:
+def window_hashes(words: Column) -> Column:
+    """Hashes of all 3-word windows of ``words`` in order."""
+    hashes = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+    return F.slice(hashes, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+
+
+def repeat_words(windows: str = "windows", grams: str = "grams", spots: str = "spots") -> tuple[Column, Column, Column]:
     """Three steps that count the words inside 3-word windows found more than once.
 
-    The first gives ``grams``, the sorted (hash, start) of all windows; the second, from it, ``spots``, the
-    sorted starts of repeated windows; the third their number of words.
+    The first gives ``grams``, the sorted (hash, start) of all ``windows`` if any is repeated; the second,
+    from it, ``spots``, the sorted starts of repeated windows; the third their number of words.
     """
-    def window(word: Column, i: Column) -> Column:
-        return F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))
-
-    windows = F.sort_array(F.slice(F.transform(words, window), 1, F.greatest(F.size(words) - 2, F.lit(0))))
-    found, starts = F.col(grams), F.col(spots)
+    hashes, found, starts = F.col(windows), F.col(grams), F.col(spots)
+    in_order = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    # Most texts repeat no window and need no sort.
+    none = F.array().cast("array<struct<h:bigint,i:int>>")
+    sorted_grams = F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), in_order).otherwise(none)
 
     def twin(gram: Column, k: Column) -> Column:
         before = F.when(k > 0, F.get(found, k - 1)["h"])
@@ -77,46 +83,46 @@ def repeat_words(words: Column, grams: str = "grams", spots: str = "spots") -> t
 
     repeated = F.sort_array(F.transform(F.filter(found, twin), lambda gram: gram["i"]))
     new = F.transform(starts, lambda start, k: F.least(F.coalesce(F.get(starts, k + 1) - start, F.lit(3)), F.lit(3)))
-    return windows, repeated, _sum(new.cast("array<bigint>"), "bigint")
+    return sorted_grams, repeated, _sum(new.cast("array<bigint>"), "bigint")
 
 
 def _measured(docs: DataFrame) -> DataFrame:
     """(doc_id, text, lang, words, word_chars, n_symbols); NULL text is empty, NULL lang its own language."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.coalesce("lang", F.lit("")).alias("lang")).withColumns({
-        "words": words_of(F.col("text")),
-        "word_chars": F.char_length(F.translate("text", BLANKS, "")).cast("bigint"),
+    texts = docs.select("doc_id", text.alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
+    return texts.withColumn("words", words_of(F.col("text"))).withColumns({
+        "word_chars": F.char_length(F.array_join("words", "")).cast("bigint"),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint"),
     })
 
 
-def language_references(docs: DataFrame) -> DataFrame:
-    """Per language over all its documents: (lang, common, usual_words, usual_classes, longest).
+def common_words(docs: DataFrame) -> DataFrame:
+    """Per language over all its documents: (lang, common, usual_words, longest).
 
-    ``common`` are its most common words as written, ``usual_words`` their
-    shares of all words with the share of all other words first, and
-    ``usual_classes`` the shares of the character classes. ``longest`` is the
-    length of the longest common word.
+    ``common`` are its most common words as written and ``usual_words`` their
+    shares of all words with the share of all other words first. ``longest`` is
+    the length of the longest common word. Languages without words have no row.
     """
-    measured = _measured(docs)
-    counts = measured.select("lang", _class_counts(F.col("text")).alias("classes"))
-    classes = counts.groupBy("lang").agg(
-        F.array(*[F.sum(F.col("classes")[i]) for i in range(CHARACTER_CLASSES)]).alias("classes")
-    )
-    words = measured.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(
+    texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(words_of(F.col("text"))).alias("word"))
+    words = texts.groupBy("lang").agg(
         F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})").alias("top"),
         F.count(F.lit(1)).alias("n_words"),
     )
     known = F.transform("top", lambda x: x["count"])
     other = F.greatest(F.col("n_words") - _sum(known, "bigint"), F.lit(0).cast("bigint"))
-    return classes.join(words, "lang", "left").select(
-        "lang", shares(F.col("classes")).alias("usual_classes"),
-        F.coalesce(F.transform("top", lambda x: x["item"]), F.array().cast("array<string>")).alias("common"),
-        shares(F.coalesce(F.concat(F.array(other), known), F.array(F.lit(0).cast("bigint")))).alias("usual_words"),
+    return words.select(
+        "lang", F.transform("top", lambda x: x["item"]).alias("common"),
+        shares(F.concat(F.array(other), known)).alias("usual_words"),
         F.coalesce(F.array_max(F.transform("top", lambda x: F.length(x["item"]))), F.lit(0)).alias("longest"),
     )
 
 
+def usual_classes(counted: DataFrame) -> DataFrame:
+    """Per language of ``counted`` (lang, classes): the shares of the character classes over all documents."""
+    total = F.array(*[F.sum(F.col("classes")[i]) for i in range(CHARACTER_CLASSES)])
+    return counted.groupBy("lang").agg(total.alias("total")).select("lang", shares(F.col("total")).alias("usual_classes"))
+
+
 def _common_counts(words: Column, common: Column, longest: Column) -> Column:
     """How many of ``words`` are none of ``common`` (of up to ``longest`` characters), and how many are each of them."""
     places = F.transform(
@@ -142,20 +148,26 @@ def quality_rules(docs: DataFrame, max_class_distance: float = MAX_CLASS_DISTANC
     that the text repeats. NULL text has no words. Repeated rows are judged alike.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    usual = broadcast_if_small(language_references(docs).checkpoint())
+    common = broadcast_if_small(common_words(docs).checkpoint())
     lines = F.filter(F.split("text", "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    grams, spots, n_repeat = repeat_words(F.col("words"))
-    counted = (
-        _measured(docs).join(usual, "lang", "left")
+    grams, spots, n_repeat = repeat_words()
+    measured = (
+        _measured(docs).join(common, "lang", "left")
+        .withColumn("windows", window_hashes(F.col("words")))
         .withColumns({"grams": grams, "lines": lines, "n_words": F.size("words").cast("bigint"),
                       "classes": _class_counts(F.col("text")), "found": _common_counts(F.col("words"), F.col("common"), F.col("longest"))})
         .withColumns({"spots": spots, "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint")})
-        .withColumns({"n_repeat_words": n_repeat, "class_distance": js_distance(shares(F.col("classes")), F.col("usual_classes")),
-                      "word_distance": js_distance(shares(F.col("found")), F.col("usual_words"))})
+        .withColumns({"n_repeat_words": n_repeat, "word_distance": js_distance(shares(F.col("found")), F.col("usual_words"))})
     )
+    # Texts are measured once: a few numbers of each document are kept until its language's shares are known.
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counted = measured.select("doc_id", "lang", *counts, "classes", "word_distance").checkpoint()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     usual_text = (F.col("class_distance") <= max_class_distance) & (F.col("word_distance") <= max_word_distance)
-    return counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+    judged = counted.join(broadcast_if_small(usual_classes(counted)), "lang").withColumn(
+        "class_distance", js_distance(shares(F.col("classes")), F.col("usual_classes"))
+    )
+    return judged.select(
+        "doc_id", *counts, failed.alias("base_failed"),
         (~failed & ((F.col("n_words") < MIN_JUDGED_WORDS) | usual_text)).alias("kept"), "class_distance", "word_distance",
     )
