@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comma followed by an even number of double quotes up to the end of the line.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
+# Stands for a comma outside quotes while a line is cut; a noncharacter, which text never holds.
+CUT = "\uffff"
 # Marker of a missing value in the airport file.
 MISSING_MARKER = "\\N"
 
@@ -24,7 +23,10 @@ def _col(c: Column | str) -> Column:
 
 def quoted_fields(line: Column | str) -> Column:
     """Fields of a comma-separated line, quote marks kept, empty fields kept."""
-    return F.split(_col(line), COMMA_OUTSIDE_QUOTES, -1)
+    # Seen from the end of the line, every other part between quote marks is outside quotes.
+    parts = F.reverse(F.split(_col(line), '"', -1))
+    marked = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", CUT)).otherwise(part))
+    return F.split(F.array_join(F.reverse(marked), '"'), CUT, -1)
 
 
 def unquote(field: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 # Integer token: optional sign, 1 to 18 ASCII digits (always fits a bigint).
-INTEGER_TOKEN_PATTERN = r"^[+-]?[0-9]{1,18}$"
+INTEGER_TOKEN_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,8 +35,8 @@ def blank_tokens(line: Column | str) -> Column:
     token; nothing is trimmed or case folded.
     """
     line = _col(line)
-    return F.when(line.rlike("^ +$"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(line, " +$", ""), " ", -1)
+    return F.when(line.rlike(r"\A +\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(line, r" +\z", ""), " ", -1)
     )
 
 

@@ -104,6 +104,10 @@ def classify_log_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+# First second of the year 10000; a later time is read as missing.
+END_OF_TIME = 253_402_300_800
+
+
 def _parse_valid(lines: DataFrame) -> DataFrame:
     fields = tab_fields("line")
     seconds = F.get(fields, 2).try_cast("bigint")
@@ -112,7 +116,7 @@ def _parse_valid(lines: DataFrame) -> DataFrame:
         "source_file",
         "log_date",
         F.lower(F.get(fields, 0)).alias("host"),
-        F.timestamp_seconds(seconds).alias("ts"),
+        F.timestamp_seconds(F.when(seconds < END_OF_TIME, seconds)).alias("ts"),
         F.upper(F.get(fields, 3)).alias("method"),
         F.get(fields, 4).alias("url"),
         F.get(fields, 5).cast("int").alias("response"),

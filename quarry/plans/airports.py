@@ -87,7 +87,7 @@ def _typed_airport(f: Column) -> list[Column]:
         v(6).alias("icao"),
         v(7).cast("double").alias("latitude"),
         v(8).cast("double").alias("longitude"),
-        v(9).cast("double").cast("int").alias("altitude"),
+        v(9).cast("double").try_cast("int").alias("altitude"),
         v(10).cast("double").alias("timezone"),
         v(11).alias("dst"),
         v(12).alias("tz_name"),

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from quarry.functions.text import is_integer_token, whitespace_tokens
 from quarry.sources.tables import read_table
 
+# Sums may pass the range of bigint on the way to a total that fits it.
+TOTAL = "decimal(38,0)"
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "number_lines")
@@ -33,7 +36,7 @@ def sum_of_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Sum and count of all integer tokens, and the count of invalid tokens."""
     parsed = parsed_numbers(_lines(spark, folder))
     per_line = parsed.select(
-        F.aggregate("numbers", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("s"),
+        F.aggregate("numbers", F.lit(0).cast(TOTAL), lambda acc, x: (acc + x).cast(TOTAL)).alias("s"),
         F.size("numbers").alias("c"),
         "invalid",
     )
@@ -55,7 +58,7 @@ def number_summary(spark: SparkSession, folder: str) -> DataFrame:
     values = parsed_numbers(_lines(spark, folder)).select(F.posexplode("numbers").alias("pos", "v"))
     return values.agg(
         F.count("v").alias("numbers"),
-        F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.sum(F.col("v").cast(TOTAL)), F.lit(0)).cast("bigint").alias("total"),
         F.min("v").alias("smallest"),
         F.max("v").alias("largest"),
         F.count_distinct("v").alias("distinct_numbers"),
