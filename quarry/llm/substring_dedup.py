@@ -258,7 +258,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     repeated = by_document(_send_anchors, rows.select("doc", "tie", "text"), _repeated_anchors, "anchors")
     marked = rows.join(repeated, ["doc", "tie"], "left")
-    firsts = by_document(_send_runs, marked.select("doc", "tie", "text", "anchors"), _first_runs, "firsts")
+    # With the same columns as the last step, both share one shuffle of the texts.
+    firsts = by_document(_send_runs, marked, _first_runs, "firsts")
     return marked.join(firsts, ["doc", "tie"], "left").select("doc_id", "text", "anchors", "firsts").mapInArrow(
         _remove, "doc_id long, text string, n_words long, n_removed long"
     )
