@@ -194,14 +194,18 @@ def salary_by_experience(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_csv_roundtrip(spark: SparkSession, folder: str, print_schema: bool = True) -> DataFrame:
     """Export every answer as a quoted CSV folder with a header, then read it
-    back under a declared schema (response_id bigint, midpoints double)."""
+    back under a declared schema (response_id bigint, midpoints double).
+
+    Values may hold line ends, so each file is read whole by one task; the
+    export writes one file for each of its tasks.
+    """
     survey = _survey(spark, folder)
     out = work_dir(spark, "survey-csv")
     write_csv(survey, out)
     read_schema = T.StructType([
         T.StructField(f.name, ANSWER_SCHEMA.get(f.name, f.dataType)) for f in survey.schema.fields
     ])
-    back = read_csv_declared(spark, out, read_schema, escape='"')
+    back = read_csv_declared(spark, out, read_schema, escape='"', multiLine=True, lineSep="\n")
     if print_schema:
         back.printSchema()
     return back.select(*ANSWER_SCHEMA)

@@ -11,6 +11,8 @@ from quarry.functions.text import blank_tokens
 from quarry.plans.access_logs import requests_from_lines
 from quarry.plans.airports import airports
 from quarry.plans.numbers import number_summary, sum_of_numbers
+from quarry.plans.survey import survey_csv_roundtrip
+from quarry.sources.tables import read_table
 
 
 def _write(df, folder, name):
@@ -49,3 +51,11 @@ def test_time_beyond_the_calendar_is_missing(spark):
     raw = spark.createDataFrame([("f.tsv", dt.date(2025, 7, 1), line) for line in lines], "source_file string, log_date date, line string")
     rows = requests_from_lines(raw).select(F.unix_timestamp("ts")).collect()
     assert {row[0] for row in rows} == {None, 60}
+
+
+def test_csv_round_trip_keeps_line_ends_and_quotes(spark, sf0001, tmp_path):
+    jobs = ["a\nb", "a\rb", "a\r\nb", 'say "x", y', "plain"]
+    answers = read_table(spark, sf0001, "survey_responses").orderBy("response_id").limit(1).drop("occupation")
+    _write(answers.crossJoin(spark.createDataFrame([(job,) for job in jobs], "occupation string")), tmp_path, "survey_responses")
+    back = survey_csv_roundtrip(spark, str(tmp_path), print_schema=False)
+    assert sorted(row["occupation"] for row in back.select("occupation").collect()) == sorted(jobs)
