@@ -61,17 +61,19 @@ def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_grouped(spark: SparkSession, folder: str) -> DataFrame:
-    """Per token, the count from grouping all its occurrences side by side with
-    the sum of one per occurrence; both must agree.
+    """Per token, the size of its grouped occurrences side by side with the sum
+    of one per occurrence; both must agree.
 
-    The occurrences of a token are grouped by the shuffle, not gathered into
-    an in-memory list, so a token with billions of occurrences is still counted
-    in bounded memory.
+    Occurrences are gathered in lists for each line and token and the list sizes
+    added up, so no list is longer than a line, however frequent the token.
     """
-    pairs = _lines(spark, folder).select(F.explode(blank_tokens(F.col("line"))).alias("word"), F.lit(1).alias("one"))
-    return pairs.groupBy("word").agg(
-        F.count(F.lit(1)).alias("by_group"), F.sum("one").cast("bigint").alias("by_sum")
+    occurrences = _lines(spark, folder).select(
+        F.monotonically_increasing_id().alias("line_no"), F.explode(blank_tokens(F.col("line"))).alias("word"), F.lit(1).alias("one")
     )
+    per_line = occurrences.groupBy("line_no", "word").agg(
+        F.size(F.collect_list("one")).alias("gathered"), F.sum("one").alias("ones")
+    )
+    return per_line.groupBy("word").agg(F.sum("gathered").alias("by_group"), F.sum("ones").alias("by_sum"))
 
 
 def word_frequencies_normalized(spark: SparkSession, folder: str) -> DataFrame:
