@@ -2,7 +2,9 @@
 
 A suffix automaton holds every substring of a language's sample text. A document
 is parsed greedily into the longest phrases that the automaton knows; in its own
-language it needs the fewest phrases per letter. All documents of a batch are
+language it needs the fewest phrases per letter. A letter that the sample text
+lacks is a phrase of its own, so a text in another script needs one phrase for
+each letter. All documents of a batch are
 parsed side by side in stretches of equal length with NumPy, so every whole text
 is read.
 """
@@ -21,15 +23,15 @@ from quarry.llm.folds import held_out, learnable
 SAMPLE_CHARS = 20_000
 SAMPLE_DOCS = 64
 STRETCH = 256
-LETTERS = 62  # the most common letters get codes of their own
+TABLE_CELLS = 1 << 23  # steps are kept as a full table up to this size, as a sorted list beyond
 BREAK, OTHER, PAD = 0, 1, 2
 MIN_CODES = 3
 
 
 class SuffixAutomaton:
-    """All substrings of a sequence of codes: ``step[state, code]`` is the next state or 0; 1 is the start."""
+    """All substrings of a sequence of codes: ``moves[state][code]`` is the next state; 1 is the start."""
 
-    def __init__(self, codes: list[int], alphabet: int):
+    def __init__(self, codes: list[int]):
         moves, link, length = [{}, {}], [0, 0], [0, 0]
         last = 1
         for code in codes:
@@ -55,10 +57,53 @@ class SuffixAutomaton:
                         moves[state][code] = clone
                         state = link[state]
             last = new
-        self.step = np.zeros((len(moves), alphabet), np.int32)
-        for state, out in enumerate(moves):
-            for code, target in out.items():
-                self.step[state, code] = target
+        self.moves = moves
+
+
+class Steps:
+    """Steps of one language's automaton for many texts at once.
+
+    A state is the offset of its row of ``width`` codes; 0 stands for no step.
+    The automaton has codes only for its own letters: ``own`` turns the codes of
+    all languages into them, and every other letter into OTHER.
+    """
+
+    def __init__(self, codes: np.ndarray, alphabet: int, table_cells: int = TABLE_CELLS):
+        letters = np.unique(codes[codes >= MIN_CODES])
+        self.width = MIN_CODES + len(letters)
+        self.own = np.full(alphabet, OTHER, np.int32)
+        self.own[[BREAK, PAD]] = BREAK, PAD
+        self.own[letters] = np.arange(MIN_CODES, self.width)
+        moves = SuffixAutomaton(self.own[codes].tolist()).moves
+        # An unknown letter leads to a state without steps, so that it is a phrase by itself.
+        moves[1][OTHER] = len(moves)
+        moves.append({})
+        # A break that no sample has costs nothing.
+        moves[1].setdefault(BREAK, 1)
+        self.start = self.width
+        rows = np.repeat(np.arange(len(moves), dtype=np.int64), [len(out) for out in moves]) * self.width
+        keys = rows + np.fromiter((code for out in moves for code in out), np.int64, len(rows))
+        targets = np.fromiter((target for out in moves for target in out.values()), np.int64, len(rows)) * self.width
+        self.first = np.zeros(self.width, np.int64)
+        self.first[list(moves[1])] = np.array(list(moves[1].values())) * self.width
+        self.table = None
+        if len(moves) * self.width <= table_cells:
+            self.first = self.first.astype(np.int32)
+            self.table = np.zeros(len(moves) * self.width, np.int32)
+            self.table[keys] = targets
+            # Padding stays where it is.
+            self.table[PAD :: self.width] = np.arange(len(moves)) * self.width
+        else:
+            order = np.argsort(keys)
+            self.keys, self.targets = keys[order], targets[order]
+
+    def following(self, state: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The state after each state's step with its code, or 0."""
+        if self.table is not None:
+            return self.table[state + codes]
+        wanted = state + codes
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(codes == PAD, state, np.where(self.keys[at] == wanted, self.targets[at], 0))
 
 
 @lru_cache(maxsize=1)
@@ -75,34 +120,28 @@ def letter_codes(text: str, code_of: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """Automata of sample texts per language."""
 
-    def __init__(self, samples: tuple[tuple[str, str], ...]):
+    def __init__(self, samples: tuple[tuple[str, str], ...], table_cells: int = TABLE_CELLS):
         self.languages = [language for language, _ in samples]
         letters = _is_letter()
         seen = np.concatenate([np.frombuffer(text.lower().encode("utf-32-le"), np.uint32) for _, text in samples])
-        kinds, counts = np.unique(seen[letters[seen]], return_counts=True)
-        self.code_of = np.where(letters, OTHER, BREAK).astype(np.uint8)
-        common = kinds[np.argsort(-counts, kind="stable")][:LETTERS]
-        self.code_of[common] = MIN_CODES + np.arange(len(common))
-        alphabet = MIN_CODES + len(common)
-        self.steps = []
-        for _, text in samples:
-            step = SuffixAutomaton(letter_codes(text, self.code_of).tolist(), alphabet).step * alphabet
-            # From the start an unknown code leads back to the start; padding stays where it is.
-            step[1, step[1] == 0] = alphabet
-            step[:, PAD] = np.arange(len(step)) * alphabet
-            self.steps.append((step.ravel(), step[1].copy(), alphabet))
+        kinds = np.unique(seen[letters[seen]])
+        alphabet = MIN_CODES + len(kinds)
+        self.code_of = np.where(letters, OTHER, BREAK).astype(np.min_scalar_type(alphabet))
+        self.code_of[kinds] = np.arange(MIN_CODES, alphabet)
+        self.steps = [Steps(letter_codes(text, self.code_of), alphabet, table_cells) for _, text in samples]
 
     def phrases(self, columns: np.ndarray) -> np.ndarray:
         """Phrases that each language needs for each column of codes: (languages, columns)."""
         counts = np.zeros((len(self.steps), columns.shape[1]), np.int32)
-        for count, (step, first, start) in zip(counts, self.steps):
-            state = np.full(columns.shape[1], start, np.int32)
+        for count, steps in zip(counts, self.steps):
+            state = np.full(columns.shape[1], steps.start, steps.first.dtype)
             for codes in columns:
-                following = step[state + codes]
+                codes = steps.own[codes]
+                following = steps.following(state, codes)
                 ended = following == 0
                 count += ended
-                state = np.where(ended, first[codes], following)
-            count += state != start
+                state = np.where(ended, steps.first[codes], following)
+            count += state != steps.start
         return counts
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -111,7 +150,7 @@ class LanguageModel:
         for i, text in enumerate(texts):
             codes = letter_codes(text or "", self.code_of)
             if (codes != BREAK).any():
-                padded = np.full(-(-len(codes) // STRETCH) * STRETCH, PAD, np.uint8)
+                padded = np.full(-(-len(codes) // STRETCH) * STRETCH, PAD, self.code_of.dtype)
                 padded[: len(codes)] = codes
                 stretches.append(padded.reshape(-1, STRETCH))
                 owner.append(np.full(len(stretches[-1]), i))
@@ -166,7 +205,8 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     Learns from the text and lang of documents outside the held-out fold.
     ``score`` is how many fewer phrases the best language needs than the next.
     Texts that are NULL or have no letter are ``und`` with score 0, and so is
-    every text if no language can be learned.
+    every text if no language can be learned. A text whose letters no language
+    has gets the first language, with score 0.
     """
     samples = language_samples(docs)
 
