@@ -34,7 +34,7 @@ ROLES = {"assign": "secret", "access": "id", "hex": "secret", "id": "id", "key":
 KINDS = [kind for kind, *_ in (*STRONG, *WEAK)]
 # A quick test that a text can hold the pattern at all.
 HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex": "[0-9a-f]{32}",
-         "id": r"(?i:client_?id|user|login|account)[a-z]*[\"']?\x20*[:=]", "key": r"[A-Za-z0-9+/_-]{20}", "endpoint": "://"}
+         "id": r"(?i:client_?id|user(?:name)?|login|account)[\"']?\x20*[:=]", "key": r"[A-Za-z0-9+/_-]{20}", "endpoint": "://"}
 
 
 def match_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
