@@ -4,11 +4,13 @@ Some secrets show by themselves: an assignment to a password-like name, an acces
 key id, a long hexadecimal run. Others are weak: a short id, a random-looking
 string or a service address means nothing alone, but an id, its secret and its
 endpoint close together are a credential. Weak parts are joined with the
-complementary parts whose interval lies within the same scope (a stretch of
-SCOPE characters), and reported only if they find one.
+complementary parts that overlap them or lie at most SCOPE characters away, from
+the end of the earlier part to the start of the later one, and reported only if
+they find one.
 
-The join is a range-framed window over each text's parts in order of position,
-so parts never form pairs. Only texts with parts are shuffled, without their text.
+The join is a running maximum of ends and minimum of starts for each role over
+each text's parts in order of position, so parts never form pairs. Only texts
+with parts are shuffled, without their text.
 """
 
 from __future__ import annotations
@@ -63,8 +65,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The secrets of every document: (doc_id, spans), spans an array of (start, end, kind) in order of start.
 
     ``kind`` is a number in KINDS. The strong kinds are always reported, the weak
-    ones if a part of another role ends or starts within ``scope`` characters and
-    they overlap no strong one. NULL text is empty. Repeated rows each get a row.
+    ones if a part of another role ends at most ``scope`` characters before them or
+    starts at most as far after them, and they overlap no strong one. NULL text is empty. Repeated rows each get a row.
     """
     text = F.coalesce("text", F.lit(""))
     found = F.concat(*[match_spans(text, *rule) for rule in (*STRONG, *WEAK)])
@@ -72,17 +74,24 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     parts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("parts"))
     rows = parts.select("doc_id", "row", F.explode_outer("parts").alias("part"))
     role = F.element_at(F.array(*[F.lit(ROLES[kind]) for kind in KINDS]), F.col("part.kind") + 1)
-    near = Window.partitionBy("row").orderBy("part.start").rangeBetween(-scope, scope)
-    inside = Window.partitionBy("row").orderBy("part.start", F.desc("part.end"), "part.kind").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("row").orderBy("part.start", F.desc("part.end"), "part.kind").rowsBetween(1, Window.unboundedFollowing)
+    # Both frames run from the start of their order, so each part is added once.
+    before = Window.partitionBy("row").orderBy("part.start", F.desc("part.end"), "part.kind").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("row").orderBy(F.desc("part.start"), "part.end", F.desc("part.kind")).rowsBetween(Window.unboundedPreceding, -1)
     strong = F.col("part.kind") < len(STRONG)
+    roles = sorted(set(ROLES.values()))
     linked = rows.withColumn("role", role).withColumns({
-        "roles": F.size(F.collect_set("role").over(near)),
-        "taken_to": F.max(F.when(strong, F.col("part.end"))).over(inside),
+        "taken_to": F.max(F.when(strong, F.col("part.end"))).over(before),
+        **{f"{name}_to": F.max(F.when(F.col("role") == name, F.col("part.end"))).over(before) for name in roles},
         "taken_from": F.min(F.when(strong, F.col("part.start"))).over(after),
+        **{f"{name}_from": F.min(F.when(F.col("role") == name, F.col("part.start"))).over(after) for name in roles},
     })
+    near = F.lit(False)
+    for name in roles:
+        ends = F.coalesce(F.col(f"{name}_to") >= F.col("part.start") - scope, F.lit(False))
+        starts = F.coalesce(F.col(f"{name}_from") <= F.col("part.end") + scope, F.lit(False))
+        near |= (F.col("role") != name) & (ends | starts)
     free = (F.coalesce("taken_to", F.lit(-1)) <= F.col("part.start")) & F.coalesce(F.col("taken_from") >= F.col("part.end"), F.lit(True))
-    kept = F.when(strong | ((F.col("roles") > 1) & free), F.col("part"))
+    kept = F.when(strong | (near & free), F.col("part"))
     return linked.withColumn("kept", kept).groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
         F.array_sort(F.collect_list("kept"), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])).alias("spans"),
