@@ -2,23 +2,30 @@
 
 Airports of the airport table with usable coordinates are placed on the unit
 sphere (so that longitude wraps around and distances do not shrink toward the
-poles) and grouped with k-means (Spark ML, distributed: every iteration is one
-aggregation over the points). Each airport gets its cluster, the cluster's
-centre as latitude/longitude and its great-circle distance to that centre.
+poles). Airports at most LINK_KM apart are linked, and all that hang together
+through links are one cluster, so what counts as nearby depends on distance
+alone and not on how many airports there are. If a number of clusters is asked
+for, they are grouped with k-means instead (Spark ML, distributed: every
+iteration is one aggregation over the points). Each airport gets its cluster, the
+cluster's centre as latitude/longitude and its great-circle distance to that centre.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.components import connected_components
 from quarry.plans.airports import airports
+from quarry.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
+LINK_KM = 50.0
 
 
 def _unit_vector(lat: Column, lon: Column) -> list[Column]:
@@ -26,6 +33,47 @@ def _unit_vector(lat: Column, lon: Column) -> list[Column]:
     return [(F.cos(phi) * F.cos(lam)).alias("x"), (F.cos(phi) * F.sin(lam)).alias("y"), F.sin(phi).alias("z")]
 
 
+def _with_distance(assigned: DataFrame) -> DataFrame:
+    """``distance_km`` from each point (x, y, z) to its centre instead of x, y and z."""
+    dot = (F.col("x") * F.cos(F.radians("centre_latitude")) * F.cos(F.radians("centre_longitude"))
+           + F.col("y") * F.cos(F.radians("centre_latitude")) * F.sin(F.radians("centre_longitude"))
+           + F.col("z") * F.sin(F.radians("centre_latitude")))
+    distance = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot))) * F.lit(EARTH_RADIUS_KM)
+    return assigned.withColumn("distance_km", distance).drop("x", "y", "z")
+
+
+def link_points(points: DataFrame, link_km: float = LINK_KM) -> DataFrame:
+    """``points`` (with a unique ``id``, ``latitude``, ``longitude``) plus ``cluster``,
+    ``centre_latitude``, ``centre_longitude`` and ``distance_km``.
+
+    Points belong together if a chain of points with steps of at most ``link_km``
+    joins them; ``cluster`` is the smallest id among them.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    reach = 2 * math.sin(min(link_km / EARTH_RADIUS_KM, math.pi) / 2)
+    # The diagonal of a cell is the reach: points of one cell are always linked,
+    # and points further than two cells apart never.
+    side = reach / math.sqrt(3)
+
+    def cell(dx: int = 0, dy: int = 0, dz: int = 0) -> Column:
+        return F.struct(*[(F.floor(F.col(c) / side) + d).alias(c) for c, d in zip("xyz", (dx, dy, dz))])
+
+    placed = points.select("*", *_unit_vector(F.col("latitude"), F.col("longitude"))).withColumn("cell", cell()).checkpoint()
+    spots = placed.select("cell", "x", "y", "z").distinct()
+    # Half of the neighbours, so that each pair of cells meets once.
+    around = [cell(*step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    near = spots.withColumn("other", F.explode(F.array(*around))).alias("a").join(spots.alias("b"), F.col("a.other") == F.col("b.cell"))
+    apart = sum((F.col(f"a.{c}") - F.col(f"b.{c}")) ** 2 for c in "xyz")
+    links = near.filter(apart <= reach * reach).select(F.col("a.cell").alias("a"), F.col("b.cell").alias("b"))
+    joined = placed.join(connected_components(links), F.col("cell") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "cell")).drop("cell", "node")
+    centres = joined.groupBy("component").agg(F.min("id").alias("cluster"), *[F.sum(c).alias(f"c{c}") for c in "xyz"]).select(
+        "component", "cluster",
+        F.degrees(F.atan2("cz", F.hypot("cx", "cy"))).alias("centre_latitude"), F.degrees(F.atan2("cy", "cx")).alias("centre_longitude"),
+    )
+    return _with_distance(joined.join(centres, "component").drop("component"))
+
+
 def cluster_points(points: DataFrame, k: int, seed: int = 7, max_iter: int = 40) -> DataFrame:
     """``points`` (with ``latitude``, ``longitude``) plus ``cluster``,
     ``centre_latitude``, ``centre_longitude`` and ``distance_km``."""
@@ -43,25 +91,21 @@ def cluster_points(points: DataFrame, k: int, seed: int = 7, max_iter: int = 40)
         spark.createDataFrame(centres, "cluster int, centre_latitude double, centre_longitude double")
     )
     assigned = model.transform(features).drop("features").join(centre_df, "cluster")
-    dot = (F.col("x") * F.cos(F.radians("centre_latitude")) * F.cos(F.radians("centre_longitude"))
-           + F.col("y") * F.cos(F.radians("centre_latitude")) * F.sin(F.radians("centre_longitude"))
-           + F.col("z") * F.sin(F.radians("centre_latitude")))
-    distance = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot))) * F.lit(EARTH_RADIUS_KM)
-    return assigned.withColumn("distance_km", distance).drop("x", "y", "z")
+    return _with_distance(assigned)
 
 
-def airport_location_clusters(spark: SparkSession, folder: str, k: int | None = None, seed: int = 7) -> DataFrame:
+def airport_location_clusters(spark: SparkSession, folder: str, k: int | None = None, seed: int = 7,
+                              link_km: float = LINK_KM) -> DataFrame:
     """Airports with usable coordinates, each with its location cluster.
 
-    ``k`` defaults to about one cluster per 25 airports (at least 2, at most
-    500); the number of airports is read with one count.
+    Clusters are chains of airports at most ``link_km`` apart (:func:`link_points`),
+    or ``k`` k-means clusters if ``k`` is given (:func:`cluster_points`).
     """
     points = airports(spark, folder).filter(
         F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
     ).select("id", "name", "country", "latitude", "longitude")
-    if k is None:
-        k = max(2, min(500, points.count() // 25))
-    return cluster_points(points, k, seed).select(
+    clustered = link_points(points, link_km) if k is None else cluster_points(points, k, seed)
+    return clustered.select(
         "id", "name", "country", "latitude", "longitude", "cluster", "centre_latitude", "centre_longitude",
         "distance_km",
     )

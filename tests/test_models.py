@@ -28,6 +28,46 @@ def test_every_airport_sits_in_its_nearest_cluster(spark, sf001):
     assert spread < 3000.0
 
 
+def test_clusters_are_chains_of_points_within_the_link_distance(spark):
+    rng = random.Random(4)
+    spots = [(rng.uniform(-3, 3), (rng.uniform(177, 183) + 180) % 360 - 180) for _ in range(150)]
+    spots += [(rng.uniform(88, 90), rng.uniform(-180, 180)) for _ in range(30)] + [(10.0, 10.0), (10.0, 10.0), (-90.0, 0.0)]
+
+    def dist(a, b):
+        la1, lo1, la2, lo2 = map(math.radians, (*a, *b))
+        h = math.sin((la1 - la2) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo1 - lo2) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(h))
+
+    def chains(ids, km):
+        cluster = {}
+        for first in ids:
+            waiting = [first]
+            while waiting:
+                at = waiting.pop()
+                if at not in cluster:
+                    cluster[at] = first
+                    waiting += [i for i in ids if i not in cluster and dist(spots[at], spots[i]) <= km]
+        return cluster
+
+    points = spark.createDataFrame([(i, *spot) for i, spot in enumerate(spots)], "id long, latitude double, longitude double")
+    for km in (40.0, 100.0):
+        rows = geo_clusters.link_points(points, km).collect()
+        assert len(rows) == len(spots)
+        assert {r["id"]: r["cluster"] for r in rows} == chains(range(len(spots)), km)
+        assert all(abs(r["distance_km"] - dist((r["latitude"], r["longitude"]), (r["centre_latitude"], r["centre_longitude"]))) < 0.01 for r in rows)
+
+
+def test_airports_far_apart_never_share_a_cluster(spark, sf001):
+    rows = geo_clusters.airport_location_clusters(spark, sf001).collect()
+    alone = [r for r in rows if r["cluster"] == r["id"]]
+    assert len(alone) == len({r["cluster"] for r in rows})
+    sizes = {}
+    for r in rows:
+        sizes[r["cluster"]] = sizes.get(r["cluster"], 0) + 1
+    # The centre of n airports in steps of at most LINK_KM is nearer than n steps.
+    assert all(r["distance_km"] <= geo_clusters.LINK_KM * (sizes[r["cluster"]] - 1) + 0.01 for r in rows)
+
+
 def test_clusters_cover_all_airports_with_coordinates(spark, odd):
     from quarry.plans import airports
 
