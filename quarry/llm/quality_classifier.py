@@ -7,7 +7,8 @@ logistic regression together with the text's own compressibility and length,
 gives a score from 0 to 1.
 
 Learning takes a bounded sample of labelled documents (LEARNED_ROWS, chosen by a
-hash of their doc_id); scoring reads every whole text.
+hash of their doc_id); scoring reads every whole text, in blocks that each start
+from the dictionary alone, so the end of a long text counts as much as its start.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ LEARNED_ROWS = 20_000
 PASSAGES = 120
 PASSAGE_CHARS = 1000
 LEVEL = 3
+BLOCK_BYTES = 8192
 KEEP_SCORE = 0.7
 
 
@@ -39,14 +41,20 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
 
 
+def _compressed_size(data: bytes, dictionary: bytes) -> int:
+    """Total size of the blocks of ``data``, each compressed by itself."""
+    compress = _compressor(dictionary).compress
+    return sum(len(compress(data[at : at + BLOCK_BYTES])) for at in range(0, max(1, len(data)), BLOCK_BYTES))
+
+
 def compression_features(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
     """One row per text: 1, size difference per byte, size with the good dictionary per byte, log length."""
     rows = np.zeros((len(texts), 4))
     for row, text in zip(rows, texts):
         data = (text or "").encode()
         size = max(1, len(data))
-        with_good = len(_compressor(good).compress(data))
-        row[:] = 1, 100 * (len(_compressor(bad).compress(data)) - with_good) / size, with_good / size, np.log(size)
+        with_good = _compressed_size(data, good)
+        row[:] = 1, 100 * (_compressed_size(data, bad) - with_good) / size, with_good / size, np.log(size)
     return rows
 
 
