@@ -80,6 +80,11 @@ class QualityModel:
     bad: bytes
     weights: tuple[float, ...]
 
+    @property
+    def learned(self) -> bool:
+        """Whether the labels taught anything; if not, every text scores 0.5."""
+        return any(self.weights)
+
     def score(self, text: Column) -> Column:
         """Score of every whole text, higher for better text; NULL counts as empty."""
         good, bad, weights = self.good, self.bad, np.array(self.weights)
@@ -133,5 +138,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts."""
-    return docs.filter(fit_quality_model(docs, labels).score(docs["text"]) >= KEEP_SCORE)
+    """The documents that the classifier accepts; all of them if the labels teach no difference."""
+    model = fit_quality_model(docs, labels)
+    return docs.filter(model.score(docs["text"]) >= KEEP_SCORE) if model.learned else docs
