@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.llm.collocations import collocations
+from quarry.llm.decontamination import contamination_report
 from quarry.llm.exact_dedup import copy_groups
 from quarry.llm.language_id import identify_languages
 from quarry.llm.mixing import mix_report
@@ -65,3 +67,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     return simhash_report(read_table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark word for word."""
+    return contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
