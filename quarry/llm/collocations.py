@@ -32,8 +32,8 @@ LONGER_PERCENT = 50
 SCALE = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 # Words counted together in a worker, and text cut into words at once.
-COUNTED_WORDS = 4_000_000
-CUT_BYTES = 8_000_000
+COUNTED_WORDS = 1_000_000
+CUT_BYTES = 1_000_000
 
 # Phrases don't go past these; a byte that UTF-8 never uses stands for them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -120,7 +120,8 @@ def _count_words_and_pairs(lang: str, words: np.ndarray, codes: np.ndarray) -> I
 def _rows(lang: str, phrases: list[bytes] | None, keys: np.ndarray | None, n: np.ndarray) -> pa.RecordBatch:
     text = pa.nulls(len(n), pa.string()) if phrases is None else pa.array(phrases, pa.binary()).cast(pa.string())
     key = pa.nulls(len(n), pa.int64()) if keys is None else pa.array(keys.view(np.int64))
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), text, key, pa.array(n, pa.int64())], ["lang", "phrase", "key", "n"])
+    same = pa.DictionaryArray.from_arrays(np.zeros(len(n), np.int32), [lang]).cast(pa.string())
+    return pa.RecordBatch.from_arrays([same, text, key, pa.array(n, pa.int64())], ["lang", "phrase", "key", "n"])
 
 
 def _count(texts: DataFrame, count: Count) -> DataFrame:
