@@ -30,7 +30,7 @@ SYMBOLS = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 # Different words counted in a worker before they are handed on.
-COUNTED_WORDS = 300_000
+COUNTED_WORDS = 200_000
 # Neighbours worked out at once.
 NEIGHBOURS = 1_000_000
 
