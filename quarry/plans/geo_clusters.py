@@ -20,19 +20,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
+from quarry.functions.geo import EARTH_RADIUS_KM, chord, unit_vector
+from quarry.operators.components import connected_components
 from quarry.plans.airports import airports
 from quarry.session import ensure_checkpoint_dir
 
-EARTH_RADIUS_KM = 6371.0
 LINK_KM = 50.0
 
 
-def _unit_vector(lat: Column, lon: Column) -> list[Column]:
-    phi, lam = F.radians(lat), F.radians(lon)
-    return [(F.cos(phi) * F.cos(lam)).alias("x"), (F.cos(phi) * F.sin(lam)).alias("y"), F.sin(phi).alias("z")]
-
-
 def _with_distance(assigned: DataFrame) -> DataFrame:
     """``distance_km`` from each point (x, y, z) to its centre instead of x, y and z."""
     dot = (F.col("x") * F.cos(F.radians("centre_latitude")) * F.cos(F.radians("centre_longitude"))
@@ -50,7 +45,7 @@ def link_points(points: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     joins them; ``cluster`` is the smallest id among them.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    reach = 2 * math.sin(min(link_km / EARTH_RADIUS_KM, math.pi) / 2)
+    reach = chord(link_km)
     # The diagonal of a cell is the reach: points of one cell are always linked,
     # and points further than two cells apart never.
     side = reach / math.sqrt(3)
@@ -58,7 +53,7 @@ def link_points(points: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     def cell(dx: int = 0, dy: int = 0, dz: int = 0) -> Column:
         return F.struct(*[(F.floor(F.col(c) / side) + d).alias(c) for c, d in zip("xyz", (dx, dy, dz))])
 
-    placed = points.select("*", *_unit_vector(F.col("latitude"), F.col("longitude"))).withColumn("cell", cell()).checkpoint()
+    placed = points.select("*", *unit_vector(F.col("latitude"), F.col("longitude"))).withColumn("cell", cell()).checkpoint()
     spots = placed.select("cell", "x", "y", "z").distinct()
     # Half of the neighbours, so that each pair of cells meets once.
     around = [cell(*step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
@@ -77,7 +72,7 @@ def link_points(points: DataFrame, link_km: float = LINK_KM) -> DataFrame:
 def cluster_points(points: DataFrame, k: int, seed: int = 7, max_iter: int = 40) -> DataFrame:
     """``points`` (with ``latitude``, ``longitude``) plus ``cluster``,
     ``centre_latitude``, ``centre_longitude`` and ``distance_km``."""
-    xyz = points.select("*", *_unit_vector(F.col("latitude"), F.col("longitude")))
+    xyz = points.select("*", *unit_vector(F.col("latitude"), F.col("longitude")))
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
     centres = []
