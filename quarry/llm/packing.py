@@ -28,16 +28,16 @@ UNIT = 8
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1, capacity: int = SEQUENCE_TOKENS,
-                 with_ids: bool = True) -> DataFrame:
+                 with_ids: bool = True, special_as_text: bool = False) -> DataFrame:
     """Documents as token pieces: (doc_id, start, length, ids_crc32, doc_tokens[, ids]).
 
     Each whole text (NULL: empty) is encoded and closed by ``end_id``, then cut
-    every ``capacity`` ids. Repeated rows give repeated pieces.
+    every ``capacity`` ids. Repeated rows give repeated pieces. ``special_as_text``: see :class:`TextEncoder`.
     """
     path = tokenizer or tokenizer_file()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(path)
+        encoder = text_encoder(path, special_as_text)
         for batch in batches:
             found, lengths = encoder.encode(batch["text"])
             rows, at = [], 0

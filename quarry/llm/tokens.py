@@ -22,7 +22,9 @@ from tokenizers import Tokenizer
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 # Words cached in each worker process; later ones are encoded but not kept.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
+# Bytes of text encoded at once.
+ENCODED_BYTES = 2_000_000
 # Pieces whose ids are gathered at once.
 GATHERED = 1_000_000
 # A cut that holds for any white space: before a blank that follows no white space.
@@ -63,11 +65,17 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer file at ``path``; ids come as ``dtype``."""
+    """Encodes texts with the tokenizer file at ``path``; ids come as ``dtype``.
 
-    def __init__(self, path: str):
+    A special token written out in a text gets its own id, as the tokenizer does it, or with
+    ``special_as_text`` the ids of its letters, so that no text can pose as a document's end.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [token.content for token in added if not (special_as_text and token.special)]
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self.code)
         splitter = self.tokenizer.pre_tokenizer
@@ -94,6 +102,12 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text), as the tokenizer gives them."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
+        filled = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // ENCODED_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+        parts = [self._encode_some(texts[a:b]) for a, b in zip(cuts, cuts[1:])]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([lengths for _, lengths in parts])
+
+    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.in_pieces:
             packed = [self._encode_whole(text) for text in texts.to_pylist()]
             return np.frombuffer(b"".join(packed), self.dtype), np.array([len(x) for x in packed], int) // self.dtype.itemsize
@@ -115,6 +129,10 @@ class TextEncoder:
         for i in runs:
             own[i] = b"".join(map(self._encode_piece, SAFE_CUT.split(texts[i].as_py())))
             code[first[i]:ends[i]] = len(table)
+        for token in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
+                own[i] = self._encode_whole(texts[i].as_py())
+                code[first[i]:ends[i]] = len(table)
         code[first] = len(table) + 1 + np.arange(len(first))
         table += [b"", *own]
         return self._gather(table, code, first)
@@ -135,6 +153,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, special_as_text: bool = False) -> TextEncoder:
     """One encoder for each tokenizer file and worker process."""
-    return TextEncoder(path)
+    return TextEncoder(path, special_as_text)

@@ -6,30 +6,45 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import odd_documents
 from tokenizers import Tokenizer
 
+from quarry.llm import tokens
 from quarry.llm.cutting_stock import plan_patterns
 from quarry.llm.mixing import mix_report, mix_sources
 from quarry.llm.packing import SEQUENCE_TOKENS, pack_documents
 from quarry.llm.rans import CHECKPOINT, Coder, scaled_frequencies
 from quarry.llm.token_files import read_token_files, token_file_report, write_token_files
-from quarry.llm.tokens import tokenizer_file
+from quarry.llm.tokens import TextEncoder, tokenizer_file
 from quarry.session import work_dir
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(tokenizer_file())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokenizer_file())
 
 
 def _ids(tokenizer, text, end_id):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4")
 
 
+def test_special_tokens_in_texts_are_ids_or_text(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "ENCODED_BYTES", 60)
+    texts = ["a <|endoftext|> b", "plain  text", "", None, "x<|endoftext|><|endoftext|>", "  <|endoftext|>  y", "more plain text " * 20]
+    single = tokenizer.encode("<|endoftext|>", add_special_tokens=False).ids
+    assert len(single) == 1
+    for as_text in (False, True):
+        plain = Tokenizer.from_file(tokenizer_file())
+        plain.encode_special_tokens = as_text
+        ids, lengths = TextEncoder(tokenizer_file(), as_text).encode(pa.array(texts, pa.string()))
+        want = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert lengths.tolist() == [len(some) for some in want]
+        assert ids.tolist() == [i for some in want for i in some]
+        assert (single[0] in ids.tolist()) != as_text
+
+
 def test_token_file_gives_back_every_id(spark, tokenizer):
     docs = odd_documents(spark)
     path = work_dir(spark, "test-token-file")
