@@ -39,26 +39,36 @@ HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex":
          "id": r"(?i:client_?id|user(?:name)?|login|account)[\"']?\x20*[:=]", "key": r"[A-Za-z0-9+/_-]{20}", "endpoint": "://"}
 
 
-def match_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Spans (start, end, kind) of the leftmost non-overlapping matches whose ``group`` has ``least`` characters.
+def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+    """The leftmost non-overlapping matches in order: (kind, at, gap, size, enough).
 
-    Positions count code points; ``end`` is exclusive. The text between matches
-    and the matches themselves, in turn, give the positions.
+    ``gap`` is the number of code points between the match before and this one, ``size`` its own, and ``enough`` tells
+    whether its ``group`` has ``least`` of them.
     """
     between = F.transform(F.split(text, pattern, -1), F.length)
     found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     measured = found if group == 0 else F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
     pieces = F.slice(F.arrays_zip(between.alias("gap"), found.alias("size"), measured.alias("part")), 1, F.size(found))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,kind:int>>").alias("spans"))
+    numbered = F.transform(pieces, lambda piece, at: F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), at.alias("at"), piece["gap"].alias("gap"), piece["size"].alias("size"), (piece["part"] >= least).alias("enough")))
+    none = F.array().cast("array<struct<kind:int,at:int,gap:int,size:int,enough:boolean>>")
+    return F.when(F.regexp_like(text, F.lit(HINTS[kind])), numbered).otherwise(none)
 
-    def add(state: Column, piece: Column) -> Column:
-        begin = state["end"] + piece["gap"]
-        end = begin + piece["size"]
-        span = F.array(F.struct(begin.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind")))
-        return F.struct(end.alias("end"), F.when(piece["part"] >= least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(pieces, start, add, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(HINTS[kind])), spans).otherwise(start["spans"])
+def _parts(docs: DataFrame) -> DataFrame:
+    """(doc_id, row, part) for every part of a credential, ``part`` being (start, end, kind); one row with NULL for the others.
+
+    Positions count code points; ``end`` is exclusive. They are running sums of the gaps and sizes of a kind's matches.
+    """
+    text = F.coalesce("text", F.lit(""))
+    found = F.concat(*[matches(text, *rule) for rule in (*STRONG, *WEAK)])
+    # Row numbers only tell rows apart within this one shuffle, which all later steps share.
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found"))
+    each = rows.select("doc_id", "row", F.explode_outer("found").alias("m")).repartition("row")
+    so_far = Window.partitionBy("row", "m.kind").orderBy("m.at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("m.gap") + F.col("m.size")).over(so_far).cast("int")
+    part = F.when(F.col("m.enough"), F.struct((end - F.col("m.size")).alias("start"), end.alias("end"), F.col("m.kind").alias("kind")))
+    return each.select("doc_id", "row", part.alias("part"))
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -66,13 +76,10 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     ``kind`` is a number in KINDS. The strong kinds are always reported, the weak
     ones if a part of another role ends at most ``scope`` characters before them or
-    starts at most as far after them, and they overlap no strong one. NULL text is empty. Repeated rows each get a row.
+    starts at most as far after them, and they overlap no strong one. NULL text is empty. Repeated rows each get a row,
+    and an empty table gives none.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = F.concat(*[match_spans(text, *rule) for rule in (*STRONG, *WEAK)])
-    # Row numbers only tell rows apart within this one shuffle.
-    parts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("parts"))
-    rows = parts.select("doc_id", "row", F.explode_outer("parts").alias("part"))
+    rows = _parts(docs)
     role = F.element_at(F.array(*[F.lit(ROLES[kind]) for kind in KINDS]), F.col("part.kind") + 1)
     # Both frames run from the start of their order, so each part is added once.
     before = Window.partitionBy("row").orderBy("part.start", F.desc("part.end"), "part.kind").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,6 +112,9 @@ def secrets_report(docs: DataFrame) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("bigint")
+
     strong = F.filter("spans", lambda s: s["kind"] < len(STRONG))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for k, (kind, *_) in enumerate(STRONG)]
+    counts = [number(kind).alias(f"n_{kind}") for kind, *_ in STRONG]
     return find_secrets(docs).select("doc_id", *counts, F.sha2(written(strong), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
