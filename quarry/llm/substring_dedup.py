@@ -12,6 +12,8 @@ anchors that occur again are hashed in full (128 bits) and compared.
    which reports the first place of each.
 3. Runs that are not first places are removed from their documents.
 
+What a partition reports goes back packed by the partition of the document.
+
 Both times a task first combines what it has seen, so a passage that a third of
 all documents share costs one record per batch. Records travel packed by
 partition, about ten bytes each; ``spark.sql.shuffle.partitions`` sets how many
@@ -35,6 +37,7 @@ ANCHOR = WINDOW - PERIOD + 1
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 PLACES = "doc long, tie int, starts binary"
+SENT_PLACES = "part int, docs binary, ties binary, sizes binary, at binary"
 PACKED = "part int, keys binary, more_keys binary, docs array<long>, ties array<int>, doc_of binary, at binary, known binary"
 PACKED_KINDS = [pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary()]
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -120,15 +123,41 @@ class Records:
             [pa.array(column, kind) for column, kind in zip(columns, PACKED_KINDS)], [c.split()[0] for c in PACKED.split(", ")]
         )
 
-    def places(self, chosen: np.ndarray) -> pa.RecordBatch:
-        """The ``chosen`` records' positions, one row per document."""
-        chosen = chosen[np.lexsort((self.ties[self.doc_of[chosen]], self.docs[self.doc_of[chosen]]))]
-        docs, ties = self.docs[self.doc_of[chosen]], self.ties[self.doc_of[chosen]]
-        starts = _runs(docs, ties)
-        positions = [x.astype(np.int32).tobytes() for x in np.split(self.at[chosen], starts[1:])] if len(starts) else []
-        return pa.RecordBatch.from_arrays(
-            [pa.array(docs[starts]), pa.array(ties[starts], pa.int32()), pa.array(positions, pa.binary())], ["doc", "tie", "starts"]
-        )
+    def places(self, chosen: np.ndarray, parts: int) -> pa.RecordBatch:
+        """The ``chosen`` records' positions, packed as one row for each partition of documents."""
+        docs, ties, at = self.docs[self.doc_of[chosen]], self.ties[self.doc_of[chosen]], self.at[chosen]
+        part = (docs.view(np.uint64) * np.uint64(MULTIPLIERS[0]) >> np.uint64(33)).astype(np.int64) % parts
+        order = np.lexsort((ties, docs, part))
+        docs, ties, at, part = docs[order], ties[order], at[order], part[order]
+        starts = _runs(part, docs, ties)
+        sizes = np.diff(np.append(starts, len(docs)))
+        rows = []
+        for some in np.split(np.arange(len(starts)), _runs(part[starts])[1:]) if len(starts) else []:
+            places = at[starts[some[0]] : starts[some[-1]] + sizes[some[-1]]]
+            rows.append((
+                int(part[starts[some[0]]]), docs[starts[some]].tobytes(), ties[starts[some]].tobytes(), sizes[some].tobytes(), places.astype(np.int32).tobytes(),
+            ))
+        columns = zip(*rows) if rows else [[]] * 5
+        kinds = [pa.int32()] + [pa.binary()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], [c.split()[0] for c in SENT_PLACES.split(", ")])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a partition, with all its positions."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+
+    def joined(column: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.empty(0, kind), *(np.frombuffer(row[column], kind) for row in rows)])
+
+    sizes = joined("sizes", np.int64)
+    docs, ties, at = np.repeat(joined("docs", np.int64), sizes), np.repeat(joined("ties", np.int64), sizes), joined("at", np.int32)
+    order = np.lexsort((ties, docs))
+    docs, ties, at = docs[order], ties[order], at[order]
+    starts = _runs(docs, ties)
+    positions = [x.tobytes() for x in np.split(at, starts[1:])] if len(starts) else []
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(docs[starts]), pa.array(ties[starts], pa.int32()), pa.array(positions, pa.binary())], ["doc", "tie", "starts"]
+    )
 
 
 def anchors(words: np.ndarray) -> np.ndarray:
@@ -164,7 +193,7 @@ def _send_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
         yield records.packed(np.append(part, (told % np.uint64(parts)).astype(np.int64)))
 
 
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     records = Records.read(batches)
     place, told = records.doc_of >= 0, records.known
     asked = np.flatnonzero(~(place & told))
@@ -172,13 +201,13 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     starts = _runs(records.keys[asked])
     size = np.diff(np.append(starts, len(asked)))
     again = np.repeat((size > 1) | np.logical_or.reduceat(told[asked], starts) if len(starts) else np.empty(0, bool), size)
-    yield records.places(np.concatenate([np.flatnonzero(place & told), asked[again & place[asked]]]))
+    yield records.places(np.concatenate([np.flatnonzero(place & told), asked[again & place[asked]]]), parts)
 
 
-def _candidates(n_words: int, found: list[bytes] | None) -> np.ndarray:
+def _candidates(n_words: int, found: bytes | None) -> np.ndarray:
     """Whether each run of the document has to be compared: it holds a repeated anchor in its first PERIOD places."""
     marks = np.zeros(max(0, n_words - WINDOW + 1) + PERIOD + 1, np.int64)
-    at = np.frombuffer(b"".join(found or []), np.int32)
+    at = np.frombuffer(found or b"", np.int32)
     np.add.at(marks, np.maximum(at - PERIOD + 1, 0), 1)
     inside = at + 1 < len(marks)
     np.add.at(marks, at[inside] + 1, -1)
@@ -209,9 +238,9 @@ def _first_places(records: Records) -> np.ndarray:
     return order[_runs(records.keys[order], records.more[order])]
 
 
-def _first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_runs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     records = Records.read(batches)
-    yield records.places(_first_places(records))
+    yield records.places(_first_places(records), parts)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +249,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, found, first in zip(batch["text"], batch["anchors"].to_pylist(), batch["firsts"].to_pylist()):
             words = text.as_py().encode().split()
             again = _candidates(len(words), found)
-            again[np.frombuffer(b"".join(first or []), np.int32)] = False
+            again[np.frombuffer(first or b"", np.int32)] = False
             ends = np.zeros(len(words) + 1, np.int64)
             starts = np.flatnonzero(again)
             ends[starts] += 1
@@ -253,8 +282,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def by_document(send: Callable, source: DataFrame, receive: Callable, name: str) -> DataFrame:
         sent = source.mapInArrow(lambda batches: send(batches, parts), PACKED)
-        found = sent.repartitionById(parts, F.col("part")).mapInArrow(receive, PLACES)
-        return found.groupBy("doc", "tie").agg(F.collect_list("starts").alias(name))
+        found = sent.repartitionById(parts, F.col("part")).mapInArrow(lambda batches: receive(batches, parts), SENT_PLACES)
+        return found.repartitionById(parts, F.col("part")).mapInArrow(_by_document, PLACES).withColumnRenamed("starts", name)
 
     repeated = by_document(_send_anchors, rows.select("doc", "tie", "text"), _repeated_anchors, "anchors")
     marked = rows.join(repeated, ["doc", "tie"], "left")
