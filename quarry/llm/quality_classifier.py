@@ -104,7 +104,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, learned_rows: int = LE
     both kinds every text scores 0.5.
     """
     usable = labels.filter(learnable(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(learned_rows)
+    # Half as many labels again as are needed lie below this hash, so that few are sorted, however many there are.
+    share = min(1.0, 1.5 * (learned_rows + 100) / max(1, usable.count()))
+    low = usable.filter(F.xxhash64("doc_id") <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63)))
+    sample = low.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(learned_rows)
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").filter("text is not null")
     for_passages = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(2)) == 0  # the others calibrate, also in small samples
     shown, passages = [], {}
