@@ -3,8 +3,8 @@
 A document's histograms of character classes and of its language's most common
 words are compared with those of all documents of the language by Jensen-Shannon
 distance. Text of symbols, capitals or lists stands far from its language, however
-its single counts look. Short documents have noisy histograms and are not judged
-by them. Everything is DataFrame expressions on one row per document.
+its single counts look. In short documents the histogram of words is mostly noise,
+so only their characters are judged. Everything is DataFrame expressions on one row per document.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ CHARACTER_CLASSES = 6
 COMMON_WORDS = 16
 # Counters of the sketch that finds the most common words; its count error is at most about words / counters.
 TRACKED_WORDS = 4096
-# Largest accepted distances (0 to 1), and the words a document needs to be judged by them.
+# Largest accepted distances (0 to 1). Shorter documents hold too few common words to be judged by these.
 MAX_CLASS_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.45
-MIN_JUDGED_WORDS = 50
+MIN_JUDGED_WORDS = 100
 
 
 def _sum(values: Column, zero: str = "double") -> Column:
@@ -163,11 +163,11 @@ def quality_rules(docs: DataFrame, max_class_distance: float = MAX_CLASS_DISTANC
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     counted = measured.select("doc_id", "lang", *counts, "classes", "word_distance").checkpoint()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    usual_text = (F.col("class_distance") <= max_class_distance) & (F.col("word_distance") <= max_word_distance)
+    usual_words = (F.col("n_words") < MIN_JUDGED_WORDS) | (F.col("word_distance") <= max_word_distance)
     judged = counted.join(broadcast_if_small(usual_classes(counted)), "lang").withColumn(
         "class_distance", js_distance(shares(F.col("classes")), F.col("usual_classes"))
     )
     return judged.select(
         "doc_id", *counts, failed.alias("base_failed"),
-        (~failed & ((F.col("n_words") < MIN_JUDGED_WORDS) | usual_text)).alias("kept"), "class_distance", "word_distance",
+        (~failed & (F.col("class_distance") <= max_class_distance) & usual_words).alias("kept"), "class_distance", "word_distance",
     )
