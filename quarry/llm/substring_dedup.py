@@ -79,6 +79,15 @@ def _runs(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, new))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """``numbers`` (from 0) in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // max(count, 1) or 1}").astype(np.int64)
+
+
 class Records:
     """Hashed places: keys (two hashes), document (an index into docs, ties; -1: none), word position, known."""
 
@@ -91,7 +100,8 @@ class Records:
         """All packed records of a partition."""
         rows = [row for batch in batches for row in batch.to_pylist()]
         first = np.cumsum([0] + [len(row["docs"]) for row in rows])
-        doc_of = [np.frombuffer(row["doc_of"], np.int32).astype(np.int64) for row in rows]
+        counts = [len(row["keys"]) // 8 for row in rows]
+        doc_of = [_unpacked(row["doc_of"], n) - 1 for row, n in zip(rows, counts)]
 
         def joined(parts, kind):
             return np.concatenate([np.empty(0, kind), *parts])
@@ -102,8 +112,8 @@ class Records:
             joined([np.array(row["docs"], np.int64) for row in rows], np.int64),
             joined([np.array(row["ties"], np.int64) for row in rows], np.int64),
             joined([np.where(x >= 0, x + start, -1) for x, start in zip(doc_of, first)], np.int64),
-            joined([np.frombuffer(row["at"], np.int32) for row in rows], np.int32),
-            joined([np.frombuffer(row["known"], np.uint8) for row in rows], np.uint8).astype(bool),
+            joined([_unpacked(row["at"], n).astype(np.int32) for row, n in zip(rows, counts)], np.int32),
+            joined([np.unpackbits(np.frombuffer(row["known"], np.uint8), count=n) for row, n in zip(rows, counts)], np.uint8).astype(bool),
         )
 
     def packed(self, part: np.ndarray) -> pa.RecordBatch:
@@ -115,8 +125,8 @@ class Records:
             none = int(len(docs) > 0 and docs[0] < 0)
             rows.append((
                 int(part[some[0]]), self.keys[some].tobytes(), self.more[some].tobytes() if len(self.more) else b"",
-                self.docs[docs[none:]], self.ties[docs[none:]], (doc_of - none).astype(np.int32).tobytes(),
-                self.at[some].astype(np.int32).tobytes(), self.known[some].astype(np.uint8).tobytes(),
+                self.docs[docs[none:]], self.ties[docs[none:]], _packed(doc_of.reshape(-1) + 1 - none),
+                _packed(self.at[some]), np.packbits(self.known[some]).tobytes(),
             ))
         columns = zip(*rows) if rows else [[]] * len(PACKED_KINDS)
         return pa.RecordBatch.from_arrays(
