@@ -138,3 +138,26 @@ SELECT host, requests, failures, failure_share, CAST(position AS INTEGER) AS pos
     WHERE requests >= 20
 ) WHERE position <= 20
 """
+
+UNUSUAL_TRAFFIC_HOURS = _REQUESTS + """
+, hours AS (
+    SELECT DISTINCT CAST(log_date AS TIMESTAMP) + to_hours(h) AS hour FROM access_logs, range(24) r(h)
+), calendar AS (
+    SELECT hour, (SELECT count(*) FROM requests WHERE date_trunc('hour', ts) = hour) AS requests FROM hours
+), judged AS (
+    SELECT a.hour, a.requests, avg(b.requests) AS expected
+    FROM calendar a JOIN calendar b ON a.hour - b.hour IN (to_days(7), to_days(14), to_days(21), to_days(28))
+    GROUP BY a.hour, a.requests HAVING count(*) >= 2
+)
+SELECT hour, requests, expected, CASE WHEN requests > expected THEN 'high' ELSE 'low' END AS direction
+FROM judged WHERE abs(requests - expected) > 3 * sqrt(greatest(expected, 1))
+"""
+
+HOST_RETENTION_WEEKLY = _REQUESTS + """
+, weeks AS (SELECT DISTINCT host, CAST(date_trunc('week', ts) AS DATE) AS week FROM requests),
+cohorts AS (SELECT host, min(week) AS cohort FROM weeks GROUP BY host),
+sizes AS (SELECT cohort, count(*) AS cohort_hosts FROM cohorts GROUP BY cohort)
+SELECT cohort AS cohort_week, CAST((week - cohort) / 7 AS INTEGER) AS weeks_later, count(*) AS hosts, cohort_hosts,
+       count(*) / cohort_hosts AS share
+FROM weeks JOIN cohorts USING (host) JOIN sizes USING (cohort) GROUP BY cohort, week, cohort_hosts
+"""

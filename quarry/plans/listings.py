@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import strip_whitespace
+from quarry.operators.medians import group_medians
 from quarry.operators.quality import split_by_reason
 from quarry.operators.upsert import merge_by_key
 from quarry.session import ensure_checkpoint_dir
@@ -145,3 +146,17 @@ def apply_listing_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     write_table(rejected, quarantine_path)
     write_table(merged, table_path)
     return spark.read.parquet(table_path).count()
+
+
+def underpriced_listings(spark: SparkSession, folder: str, share: float = 0.6, least: int = 5) -> DataFrame:
+    """Valid listings whose price per square foot is below ``share`` of the median of comparable ones.
+
+    Comparable are all listings with the same bedrooms in the same town (blanks around it and case ignored), the listing
+    itself included; there must be at least ``least``. The rate is worked out from price and size, since the published
+    one may be missing or wrong.
+    """
+    rated = valid_listings(spark, folder).select(
+        "mls", "price", "bedrooms", "size", F.lower("location").alias("town"), (F.col("price") / F.col("size")).alias("rate"))
+    medians = group_medians(rated, ["bedrooms", "town"], "rate").filter(F.col("n") >= least)
+    return rated.join(medians, ["bedrooms", "town"]).filter(F.col("rate") < share * F.col("median")).select(
+        "mls", "price", "bedrooms", "size", F.col("n").alias("comparables"), "rate", F.col("median").alias("median_rate"))

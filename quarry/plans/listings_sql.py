@@ -42,3 +42,10 @@ RELISTED_LISTINGS = """
 SELECT mls, count(*) AS rows, count(DISTINCT price) AS distinct_prices, min(price) AS min_price, max(price) AS max_price
 FROM listings GROUP BY mls HAVING count(*) >= 2
 """
+
+UNDERPRICED_LISTINGS = f"""
+WITH rated AS (SELECT *, lower(location) AS town, price / size AS rate FROM ({VALID_LISTINGS})),
+groups AS (SELECT bedrooms, town, count(*) AS comparables, median(rate) AS median_rate FROM rated GROUP BY bedrooms, town)
+SELECT mls, price, bedrooms, size, comparables, rate, median_rate
+FROM rated JOIN groups USING (bedrooms, town) WHERE comparables >= 5 AND rate < 0.6 * median_rate
+"""

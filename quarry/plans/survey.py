@@ -149,7 +149,7 @@ def survey_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _items(list_column: str) -> Column:
+def listed_items(list_column: str) -> Column:
     """Distinct non-empty trimmed items of a ';'-separated list (NULL -> none)."""
     items = F.transform(F.split(F.coalesce(F.col(list_column), F.lit("")), ";", -1), strip_whitespace)
     return F.array_distinct(F.filter(items, lambda x: x != ""))
@@ -162,8 +162,8 @@ def _tagged(item: Column, used: int, wanted: int) -> Column:
 def technology_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Answers naming each technology as used and as wanted (one scan, one shuffle)."""
     tagged = F.concat(
-        F.transform(_items("tech_do"), lambda t: _tagged(t, used=1, wanted=0)),
-        F.transform(_items("tech_want"), lambda t: _tagged(t, used=0, wanted=1)),
+        F.transform(listed_items("tech_do"), lambda t: _tagged(t, used=1, wanted=0)),
+        F.transform(listed_items("tech_want"), lambda t: _tagged(t, used=0, wanted=1)),
     )
     exploded = _survey(spark, folder).select(F.explode(tagged).alias("t"))
     return exploded.groupBy(F.col("t.technology").alias("technology")).agg(

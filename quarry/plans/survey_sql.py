@@ -92,3 +92,18 @@ SELECT experience_range, min(experience_midpoint) AS experience_midpoint, count(
 FROM survey_responses GROUP BY experience_range
 ORDER BY 2 NULLS FIRST, 1 NULLS FIRST
 """
+
+TECHNOLOGY_PAIRS = r"""
+WITH answers AS (
+    SELECT response_id, any_value(tech_do) AS tech_do FROM survey_responses GROUP BY response_id
+), items AS (
+    SELECT DISTINCT response_id, regexp_replace(item, '^\s+|\s+$', '', 'g') AS technology
+    FROM (SELECT response_id, unnest(string_split(tech_do, ';')) AS item FROM answers)
+    WHERE regexp_replace(item, '^\s+|\s+$', '', 'g') <> ''
+), users AS (SELECT technology, count(*) AS users FROM items GROUP BY technology)
+SELECT a.technology AS technology_a, b.technology AS technology_b, count(*) AS "both", ua.users AS users_a, ub.users AS users_b,
+       count(*) * (SELECT count(DISTINCT response_id) FROM items) / (ua.users * ub.users) AS lift
+FROM items a JOIN items b ON a.response_id = b.response_id AND a.technology < b.technology
+JOIN users ua ON ua.technology = a.technology JOIN users ub ON ub.technology = b.technology
+GROUP BY a.technology, b.technology, ua.users, ub.users
+"""

@@ -18,7 +18,7 @@ per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import blank_tokens, words
@@ -97,3 +97,21 @@ def distinct_words_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> D
         F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("words_estimate"),
         F.count(F.lit(1)).alias("words"),
     )
+
+
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: count * ln(files / files with the word), best first, ties by word.
+
+    Words that every file holds say nothing about any of them and are left out.
+    """
+    ensure_checkpoint_dir(spark)
+    counts = _lines(spark, folder).select("file", F.explode(words("line")).alias("word")).groupBy("file", "word").agg(
+        F.count(F.lit(1)).alias("count")
+    ).checkpoint()
+    files = counts.select("file").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") < files)
+    score = F.round(F.col("count") * F.log(F.lit(float(files)) / F.col("holders")), 6)
+    order = Window.partitionBy("file").orderBy(F.desc("score"), "word")
+    # Spark keeps the first k of each file in every task before it gathers them.
+    return counts.join(spread, "word").withColumn("score", score).withColumn("position", F.row_number().over(order)).filter(
+        F.col("position") <= k).select("file", "position", "word", "count", "score")

@@ -26,3 +26,12 @@ WITH w AS (SELECT lower(unnest(regexp_extract_all(line, '[\p{L}\p{N}]+'))) AS wo
 c AS (SELECT word, count(*) AS count FROM w GROUP BY word)
 SELECT word, count, count / sum(count) OVER () AS share FROM c
 """
+
+FILE_KEYWORDS = r"""
+WITH w AS (SELECT file, lower(unnest(regexp_extract_all(line, '[\p{L}\p{N}]+'))) AS word FROM text_lines),
+c AS (SELECT file, word, count(*) AS count FROM w GROUP BY file, word),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS holders, (SELECT count(DISTINCT file) FROM c) AS files FROM c),
+r AS (SELECT file, word, count, round(count * ln(files / holders), 6) AS score FROM s WHERE holders < files)
+SELECT file, position, word, count, score
+FROM (SELECT *, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS position FROM r) WHERE position <= 10
+"""

@@ -18,6 +18,8 @@ from quarry.plans import (
     numbers_sql,
     survey,
     survey_sql,
+    technologies,
+    traffic_trends,
     words,
     words_sql,
 )
@@ -87,6 +89,11 @@ CASES = [
     (numbers.sum_of_numbers, numbers_sql.SUM_OF_NUMBERS),
     (numbers.number_summary, numbers_sql.NUMBER_SUMMARY),
     (numbers.numbers_count_and_product, numbers_sql.NUMBERS_COUNT_AND_PRODUCT),
+    (traffic_trends.unusual_traffic_hours, access_logs_sql.UNUSUAL_TRAFFIC_HOURS),
+    (traffic_trends.host_retention_weekly, access_logs_sql.HOST_RETENTION_WEEKLY),
+    (listings.underpriced_listings, listings_sql.UNDERPRICED_LISTINGS),
+    (technologies.technology_pairs, survey_sql.TECHNOLOGY_PAIRS),
+    (words.file_keywords, words_sql.FILE_KEYWORDS),
 ]
 
 
