@@ -103,3 +103,19 @@ SELECT CASE WHEN regexp_full_match(opened, '(0[1-9]|1[0-2])/([0-9]{4})')
 FROM (SELECT DISTINCT * FROM makerspaces)
 GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
+
+MAKERSPACES_PUBLIC_RELEASE = _LOOKUP + r"""
+, spaces AS (
+    SELECT regexp_replace(upper(postcode), '\s+', '', 'g') AS pc, nullif(size_cluster, '') AS size_cluster, cost_per_month, materials_shop
+    FROM (SELECT DISTINCT * FROM makerspaces)
+), placed AS (
+    SELECT lk.postcode AS district, nullif(lk.region, '') AS region, size_cluster, cost_per_month, materials_shop
+    FROM spaces LEFT JOIN lk ON length(pc) >= 5 AND lk.postcode = left(pc, length(pc) - 3)
+), near AS (
+    SELECT *, district IS NOT NULL AND count(*) OVER (PARTITION BY district, size_cluster) >= 5 AS exact FROM placed
+), wide AS (
+    SELECT *, count(*) OVER (PARTITION BY region, size_cluster) AS n FROM near WHERE NOT exact
+)
+SELECT district, region, size_cluster, cost_per_month, materials_shop FROM near WHERE exact
+UNION ALL SELECT NULL, region, size_cluster, cost_per_month, materials_shop FROM wide WHERE n >= 5
+"""

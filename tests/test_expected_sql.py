@@ -12,6 +12,7 @@ from quarry.plans import (
     airports_sql,
     listings,
     listings_sql,
+    makerspace_release,
     makerspaces,
     makerspaces_sql,
     numbers,
@@ -93,6 +94,7 @@ CASES = [
     (traffic_trends.host_retention_weekly, access_logs_sql.HOST_RETENTION_WEEKLY),
     (listings.underpriced_listings, listings_sql.UNDERPRICED_LISTINGS),
     (technologies.technology_pairs, survey_sql.TECHNOLOGY_PAIRS),
+    (makerspace_release.makerspaces_public_release, makerspaces_sql.MAKERSPACES_PUBLIC_RELEASE),
     (words.file_keywords, words_sql.FILE_KEYWORDS),
 ]
 
