@@ -32,7 +32,7 @@ from quarry.operators.ranking import top_k
 from quarry.operators.sessions import sessionize
 from quarry.operators.sets import intersect_distinct, sample_with_replacement, union_all
 from quarry.session import ensure_checkpoint_dir
-from quarry.sinks import write_table, write_text
+from quarry.sinks import read_written, write_table, write_text
 from quarry.sources.tables import read_table
 
 # The header line that starts every log file: the field names joined by tabs.
@@ -76,14 +76,6 @@ def _invalid_reason(fields: Column) -> Column:
     )
 
 
-def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every log row with its cleaned line and ``kind``: header, empty, invalid or valid.
-
-    Invalid rows carry a ``reason``.
-    """
-    return classify_log_lines(_log_lines(spark, folder))
-
-
 def classify_log_lines(raw: DataFrame) -> DataFrame:
     """``raw`` (source_file, log_date, line) with cleaned line, ``kind`` and ``reason``.
 
@@ -143,21 +135,29 @@ def access_log_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests_from_lines(_log_lines(spark, folder))
 
 
+def invalid_lines(raw: DataFrame) -> DataFrame:
+    """Quarantine: the invalid lines of raw log rows with their file, day and reason."""
+    return classify_log_lines(raw).filter(F.col("kind") == "invalid").select("source_file", "log_date", "line", "reason")
+
+
 def invalid_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine: invalid lines with their file, day and reason."""
-    return classified_lines(spark, folder).filter(F.col("kind") == "invalid").select(
-        "source_file", "log_date", "line", "reason"
-    )
+    """:func:`invalid_lines` of the log lines of ``folder``."""
+    return invalid_lines(_log_lines(spark, folder))
 
 
 def log_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`line_quality` of the log lines of ``folder``."""
+    return line_quality(_log_lines(spark, folder))
+
+
+def line_quality(raw: DataFrame) -> DataFrame:
     """Per log file: lines read, headers, empty, invalid, valid and repeated valid lines.
 
     Counted in two aggregation levels: first per (file, kind, valid line) so
     that repeats of one valid line collapse to one row with its count, then
     per file. ``valid - repeats`` is the file's row count in the request table.
     """
-    kinds = classified_lines(spark, folder)
+    kinds = classify_log_lines(raw)
     per_line = kinds.groupBy(
         "source_file", "kind", F.when(F.col("kind") == "valid", F.col("line")).alias("valid_line")
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -182,25 +182,22 @@ def load_access_logs(spark: SparkSession, folder: str, table_path: str, quaranti
     The written table has the request columns plus ``line_key`` (see
     :func:`requests_from_lines`), the layout the streaming load appends to.
 
-    With ``days`` only those log days are loaded; each loaded day's partition
-    is replaced (dynamic partition overwrite), so rerunning a day never
-    doubles its rows. Invalid lines go to ``quarantine_path`` (same partition
-    rule). Returns the per-file line report of the loaded days.
+    With ``days`` only those log days are read and replaced, so rerunning a day
+    never doubles its rows, and a day without rows loses its old ones. Invalid
+    lines go to ``quarantine_path`` (same rule). Returns the per-file line report
+    of the loaded days.
     """
-    requests = requests_from_lines(_log_lines(spark, folder), with_line_key=True)
-    invalid = invalid_log_lines(spark, folder)
-    report = log_file_quality(spark, folder)
+    lines, replace = _log_lines(spark, folder), None
     if days:
-        day_list = [F.lit(d).cast("date") for d in days]
-        requests = requests.filter(F.col("log_date").isin(day_list))
-        invalid = invalid.filter(F.col("log_date").isin(day_list))
-        files = _log_lines(spark, folder).filter(F.col("log_date").isin(day_list)).select("source_file").distinct()
-        report = report.join(files, "source_file", "left_semi")
+        # The filter on the raw lines reaches the scan.
+        lines = lines.filter(F.col("log_date").isin([F.lit(day).cast("date") for day in days]))
+        replace = {"log_date": days}
+    requests = requests_from_lines(lines, with_line_key=True)
     # Files sorted by source file inside each day, so that lookups of a few
     # files (the streaming load) skip most row groups.
-    write_table(requests.sortWithinPartitions("log_date", "source_file"), table_path, partition_by=["log_date"])
-    write_table(invalid, quarantine_path, partition_by=["log_date"])
-    return report
+    write_table(requests.sortWithinPartitions("log_date", "source_file"), table_path, ["log_date"], replace)
+    write_table(invalid_lines(lines), quarantine_path, ["log_date"], replace)
+    return line_quality(lines)
 
 
 def requests_by_response_of(requests: DataFrame) -> DataFrame:
@@ -395,7 +392,7 @@ def request_reports(spark: SparkSession, table_path: str) -> dict[str, DataFrame
     lines; a pipeline that loads the request table once and reads it here
     pays for it once, and each report reads only the columns it needs.
     """
-    requests = spark.read.parquet(table_path).select([f.name for f in REQUEST_SCHEMA.fields])
+    requests = read_written(spark, table_path).select([f.name for f in REQUEST_SCHEMA.fields])
     return {
         "requests_by_response": requests_by_response_of(requests),
         "top_hosts": top_hosts_of(requests),
@@ -408,6 +405,17 @@ def request_reports(spark: SparkSession, table_path: str) -> dict[str, DataFrame
     }
 
 
-def write_lines(df: DataFrame, path: str) -> None:
-    """Write the ``line`` column as text into the new folder ``path``."""
-    write_text(df, "line", path)
+def write_union_log_days(spark: SparkSession, folder: str, out_path: str, day_a: str = DEFAULT_DAY_A, day_b: str = DEFAULT_DAY_B) -> None:
+    """Write the lines of two days as text into the new folder ``out_path`` (fails if it exists)."""
+    write_text(union_log_days(spark, folder, day_a, day_b), "line", out_path)
+
+
+def write_union_log_sample(spark: SparkSession, folder: str, out_path: str, day_a: str = DEFAULT_DAY_A, day_b: str = DEFAULT_DAY_B,
+                           fraction: float = 0.1, seed: int = 20250701) -> None:
+    """Write a sample of the lines of two days as text into the new folder ``out_path`` (fails if it exists)."""
+    write_text(union_log_sample(spark, folder, day_a, day_b, fraction, seed), "line", out_path)
+
+
+def write_same_hosts(spark: SparkSession, folder: str, out_path: str, day_a: str = DEFAULT_DAY_A, day_b: str = DEFAULT_DAY_B) -> None:
+    """Write the hosts seen on both days as text into the new folder ``out_path`` (fails if it exists)."""
+    write_text(same_hosts_both_days(spark, folder, day_a, day_b), "host", out_path)

@@ -19,7 +19,7 @@ from quarry.functions.numbers import as_float_greater
 from quarry.functions.text import strip_whitespace
 from quarry.operators.quality import split_by_reason
 from quarry.session import work_dir
-from quarry.sinks import write_table, write_text
+from quarry.sinks import read_written, write_table, write_text
 from quarry.sources.files import read_lines
 from quarry.sources.tables import read_table
 
@@ -132,8 +132,8 @@ def load_airports(spark: SparkSession, folder: str, table_path: str, quarantine_
     rejects = airport_rejects(spark, folder)
     write_table(table.select([F.col(f.name).cast(f.dataType) for f in AIRPORT_SCHEMA.fields]), table_path)
     write_table(rejects, quarantine_path)
-    written = spark.read.parquet(table_path)
-    set_aside = spark.read.parquet(quarantine_path)
+    written = read_written(spark, table_path)
+    set_aside = read_written(spark, quarantine_path)
     return {"airports": written.count(), "quarantined_lines": set_aside.count()}
 
 

@@ -16,8 +16,7 @@ from quarry.functions.text import strip_whitespace
 from quarry.operators.medians import group_medians
 from quarry.operators.quality import split_by_reason
 from quarry.operators.upsert import merge_by_key
-from quarry.session import ensure_checkpoint_dir
-from quarry.sinks import write_table
+from quarry.sinks import read_written, write_table
 from quarry.sources.tables import read_table, require_columns
 
 LISTING_SCHEMA = {
@@ -74,7 +73,7 @@ def load_listings(spark: SparkSession, folder: str, table_path: str, quarantine_
     """Write the listing table and the quarantine (both replaced on rerun)."""
     write_table(valid_listings(spark, folder), table_path)
     write_table(invalid_listings(spark, folder), quarantine_path)
-    return spark.read.parquet(table_path).count()
+    return read_written(spark, table_path).count()
 
 
 def avg_price_by_bedrooms(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,17 +134,14 @@ def listings_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def apply_listing_batch(spark: SparkSession, table_path: str, batch: DataFrame, quarantine_path: str) -> int:
     """Merge ``batch`` into the Parquet table at ``table_path`` in place.
 
-    The merged rows are checkpointed first, which cuts them loose from the
-    files they were computed from, so the table can then be overwritten.
+    The merged rows become a new load, so the table stays whole if this is cut off.
     Ambiguous batch rows are written to ``quarantine_path``.
     """
-    ensure_checkpoint_dir(spark)
-    target = spark.read.parquet(table_path)
+    target = read_written(spark, table_path)
     merged, rejected = merge_by_key(target, batch.select(*target.columns), "mls")
-    merged = merged.checkpoint(eager=True)
     write_table(rejected, quarantine_path)
     write_table(merged, table_path)
-    return spark.read.parquet(table_path).count()
+    return read_written(spark, table_path).count()
 
 
 def underpriced_listings(spark: SparkSession, folder: str, share: float = 0.6, least: int = 5) -> DataFrame:

@@ -31,7 +31,7 @@ from quarry.operators.lookup import (
     shortest_prefix_lookup,
 )
 from quarry.operators.quality import split_by_reason
-from quarry.sinks import write_table
+from quarry.sinks import read_written, write_table
 from quarry.sources.tables import read_table
 
 # Region given when the district is not in the lookup (district rule).
@@ -141,7 +141,7 @@ def load_makerspaces(spark: SparkSession, folder: str, table_path: str, quaranti
     """Write the cleaned table and the quarantine (both replaced on rerun)."""
     write_table(makerspaces_clean(spark, folder), table_path)
     write_table(makerspaces_without_postcode(spark, folder), quarantine_path)
-    return spark.read.parquet(table_path).count()
+    return read_written(spark, table_path).count()
 
 
 # Opening month as surveyed: two-digit month, slash, four-digit year.

@@ -19,7 +19,7 @@ from quarry.functions.text import strip_whitespace, utf8_bytes
 from quarry.operators.quality import count_with_observed
 from quarry.operators.ranking import top_k
 from quarry.session import work_dir
-from quarry.sinks import write_csv, write_table
+from quarry.sinks import read_written, write_csv, write_table
 from quarry.sources.files import read_csv_declared
 from quarry.sources.tables import read_table, require_columns
 
@@ -52,7 +52,7 @@ def survey_answers(spark: SparkSession, folder: str) -> DataFrame:
 def load_survey(spark: SparkSession, folder: str, table_path: str) -> int:
     """Write the typed answer table at ``table_path`` (replaced on rerun)."""
     write_table(survey_answers(spark, folder), table_path)
-    return spark.read.parquet(table_path).count()
+    return read_written(spark, table_path).count()
 
 
 def _four_fields(df: DataFrame) -> DataFrame:

@@ -15,25 +15,26 @@ available (``availableNow``) and stops.
   (file, line hash) against the partitions of the request table it touches,
   lines already written by earlier batches or by a replay of this batch, then
   appends. No state grows in the checkpoint; the table itself is the record.
-* ``stream_hourly_traffic``: ingests as above, then aggregates the request
-  table as a file stream per UTC hour; every request file is read once, so
-  late lines are counted in their hour whenever they arrive.
+* ``stream_hourly_traffic``: ingests as above, and adds the counts per UTC hour
+  of the lines that each batch brought; late lines are counted in their hour
+  whenever they arrive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quarry.plans.access_logs import REQUEST_SCHEMA, classify_log_lines, requests_from_lines
+from quarry.plans.access_logs import REQUEST_SCHEMA, invalid_lines, requests_from_lines
 from quarry.plans.makerspaces import UNKNOWN_BY_DISTRICT, postcode_lookup
 from quarry.plans.words import count_tokens
 from quarry.functions.postcodes import district_before_blank
 from quarry.operators.lookup import exact_lookup
 from quarry.session import work_dir
-from quarry.sinks import write_table
+from quarry.sinks import read_written, write_table
 from quarry.streaming.sinks import read_table_or_empty, read_versioned, versioned_writer
-from quarry.streaming.sources import folder_stream, table_stream
+from quarry.streaming.sources import table_stream
 
 REQUEST_COLUMNS = [f.name for f in REQUEST_SCHEMA.fields]
 
@@ -69,39 +70,38 @@ def stream_makerspace_regions(spark: SparkSession, folder: str, output: str | No
     return read_versioned(spark, output, ["region"], counts.schema)
 
 
-def _ingest_writer(spark: SparkSession, table: str, quarantine: str):
+def _ingest_writer(spark: SparkSession, table: str, quarantine: str, hourly: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             new = requests_from_lines(batch, with_line_key=True)
-            # The (day, file) pairs of one batch are few (bounded by the files
-            # per trigger): they prune the table to its day partitions and,
-            # through the per-file sort of the written files, to row groups.
-            touched = new.select("log_date", "source_file").distinct().collect()
-            days = sorted({r["log_date"] for r in touched})
-            files = sorted({r["source_file"] for r in touched})
-            existing = read_table_or_empty(spark, table, new.schema).filter(
-                F.col("log_date").isin(days) & F.col("source_file").isin(files)
-            ).select("source_file", "line_key")
-            fresh = new.join(existing, ["source_file", "line_key"], "left_anti")
-            fresh.sortWithinPartitions("log_date", "source_file").write.mode("append").partitionBy(
-                "log_date"
-            ).parquet(table)
-            invalid = classify_log_lines(batch).filter(F.col("kind") == "invalid").select(
-                "source_file", "log_date", "line", "reason"
-            )
-            write_table(invalid, f"{quarantine}/batch_id={batch_id}")
+            # The days of the batch prune the table to their partitions.
+            existing = read_table_or_empty(spark, table, new.schema).join(batch.select("log_date").distinct(), "log_date", "left_semi")
+            fresh = new.join(existing.select("source_file", "line_key"), ["source_file", "line_key"], "left_anti").select(new.columns)
+            name = f"stream-{batch_id}"
+            write_table(fresh.sortWithinPartitions("log_date", "source_file"), table, ["log_date"], batch=name)
+            write_table(invalid_lines(batch), quarantine, batch=name)
+            if hourly:
+                # Counted from what the batch added, which a replay finds unchanged.
+                write_table(_hourly_counts(read_written(spark, table, batch=name)), hourly, batch=name)
         finally:
             batch.unpersist()
 
     return write
 
 
+def _hourly_counts(requests: DataFrame) -> DataFrame:
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour")
+    return requests.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes")
+    )
+
+
 def ingest_access_logs(spark: SparkSession, folder: str, table: str, quarantine: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Append newly arrived log lines to the request table at ``table``."""
+                       max_files_per_trigger: int | None = None, hourly: str | None = None) -> None:
+    """Append newly arrived log lines to the request table at ``table``, and their counts per hour to ``hourly``."""
     lines = table_stream(spark, folder, "access_logs", max_files_per_trigger).select("source_file", "log_date", "line")
-    _run_available(lines.writeStream.foreachBatch(_ingest_writer(spark, table, quarantine)), checkpoint)
+    _run_available(lines.writeStream.foreachBatch(_ingest_writer(spark, table, quarantine, hourly)), checkpoint)
 
 
 def stream_access_log_ingest(spark: SparkSession, folder: str, table: str | None = None,
@@ -121,13 +121,6 @@ def stream_hourly_traffic(spark: SparkSession, folder: str, table: str | None =
     table = table or work_dir(spark, "requests")
     output = output or work_dir(spark, "hourly-traffic")
     checkpoint = checkpoint or work_dir(spark, "hourly-traffic-checkpoint")
-    ingest_access_logs(spark, folder, table, f"{checkpoint}/quarantine", f"{checkpoint}/ingest", max_files_per_trigger)
-    requests = read_table_or_empty(spark, table, REQUEST_SCHEMA)
-    stream = folder_stream(spark, table, requests.schema)
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour")
-    hourly = stream.groupBy(hour).agg(
-        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes")
-    )
-    _run_available(hourly.writeStream.outputMode("update").foreachBatch(versioned_writer(output)),
-                   f"{checkpoint}/hourly")
-    return read_versioned(spark, output, ["hour"], hourly.schema)
+    ingest_access_logs(spark, folder, table, f"{checkpoint}/quarantine", f"{checkpoint}/ingest", max_files_per_trigger, output)
+    added = read_table_or_empty(spark, output, T.StructType.fromDDL("hour timestamp, requests long, total_bytes long"))
+    return added.groupBy("hour").agg(F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))

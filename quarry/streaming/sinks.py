@@ -1,29 +1,25 @@
 """Exactly-once outputs for streaming queries.
 
 ``versioned_writer`` is a ``foreachBatch`` function for aggregations in
-update mode: batch ``N`` writes the keys it changed, with their new values,
-into the folder ``batch_id=N`` of the output, replacing that folder. A batch
-replayed after a failure (same id, same rows, thanks to the checkpoint)
-rewrites the same folder, so nothing is counted twice. ``read_versioned``
+update mode: each batch adds the keys it changed, with their new values, as one
+load of the output table. A batch replayed after a failure is written only if
+its load was not complete, so nothing is counted twice. ``read_versioned``
 returns the current table: per key, the row of the latest batch.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from quarry.sinks import write_table
+from quarry.sinks import read_written, write_table
 
 
 def versioned_writer(path: str):
-    """``foreachBatch`` function writing each batch into ``path/batch_id=<id>``."""
+    """``foreachBatch`` function adding each batch to the table at ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, os.path.join(path, f"batch_id={batch_id}"))
+        write_table(batch, path, batch=str(batch_id))
 
     return write
 
@@ -31,19 +27,14 @@ def versioned_writer(path: str):
 def read_versioned(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The current rows of a versioned output: per key, the latest batch's row."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
-    )
+    versions = read_table_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("load", T.StringType())]), with_load=True)
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("load")).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one when nothing was written yet."""
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType, with_load: bool = False) -> DataFrame:
+    """The table at ``path``, or an empty one when nothing was written yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return read_written(spark, path, with_load=with_load)
+    except FileNotFoundError:
         return spark.createDataFrame([], schema)

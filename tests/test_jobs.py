@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import access_logs, airports, listings, makerspaces, numbers, survey, words
-from quarry.sinks import write_table
+from quarry.sinks import read_written, write_table
 from rows import duck, duck_rows
 
 
@@ -81,11 +81,11 @@ def test_union_of_one_day_twice_doubles_it(spark, sf001):
 def test_access_log_load_replaces_days(spark, sf001):
     table, quarantine = _new_dir("requests"), _new_dir("bad")
     report = access_logs.load_access_logs(spark, sf001, table, quarantine)
-    full = spark.read.parquet(table).count()
+    full = read_written(spark, table).count()
     access_logs.load_access_logs(spark, sf001, table, quarantine, days=["2025-07-01"])
-    assert spark.read.parquet(table).count() == full
+    assert read_written(spark, table).count() == full
     assert full == report.agg(F.sum(F.col("valid") - F.col("repeats"))).first()[0]
-    assert spark.read.parquet(quarantine).filter("reason is null").count() == 0
+    assert read_written(spark, quarantine).filter("reason is null").count() == 0
 
 
 def test_log_quality_kinds_sum_to_lines(spark, odd):
@@ -111,7 +111,7 @@ def test_airport_load_counts_and_conflicts(spark, odd):
     counts = airports.load_airports(spark, odd, table, quarantine)
     assert counts["airports"] == airports.airports(spark, odd).count()
     assert counts["quarantined_lines"] == airports.airport_rejects(spark, odd).count()
-    ids = spark.read.parquet(table).groupBy("id").count().filter("count > 1").count()
+    ids = read_written(spark, table).groupBy("id").count().filter("count > 1").count()
     assert ids == 0
 
 
@@ -129,7 +129,7 @@ def test_survey_load_rerun_replaces(spark, sf001):
     out = _new_dir("answers")
     first = survey.load_survey(spark, sf001, out)
     assert survey.load_survey(spark, sf001, out) == first
-    assert spark.read.parquet(out).select("response_id").distinct().count() == first
+    assert read_written(spark, out).select("response_id").distinct().count() == first
 
 
 def test_listing_batch_applied_in_place_is_idempotent(spark, sf001):
@@ -137,10 +137,10 @@ def test_listing_batch_applied_in_place_is_idempotent(spark, sf001):
     target, batch = listings.listing_change_sets(spark, sf001)
     write_table(target, table)
     once = listings.apply_listing_batch(spark, table, batch, bad)
-    rows_once = sorted(map(tuple, spark.read.parquet(table).collect()), key=repr)
+    rows_once = sorted(map(tuple, read_written(spark, table).collect()), key=repr)
     twice = listings.apply_listing_batch(spark, table, batch, bad)
     assert once == twice
-    assert rows_once == sorted(map(tuple, spark.read.parquet(table).collect()), key=repr)
+    assert rows_once == sorted(map(tuple, read_written(spark, table).collect()), key=repr)
 
 
 def test_listing_and_makerspace_loads(spark, odd):

@@ -11,7 +11,7 @@ from quarry.operators.profile import profile_columns, profile_csv
 from quarry.plans.makerspace_release import makerspaces_public_release, publish_makerspaces
 from quarry.plans.salary_holdout import FEATURES, holdout_report, predict_held_out, salary_model_holdout
 from quarry.session import work_dir
-from quarry.sinks import write_csv
+from quarry.sinks import read_written, write_csv
 from quarry.sources.files import read_csv_inferred
 
 
@@ -44,7 +44,7 @@ def test_released_makerspaces_are_never_alone(spark, sf001):
     path = work_dir(spark, "test-release")
     for _ in range(2):
         counts = publish_makerspaces(spark, sf001, path)
-    assert counts["district"] + counts["region"] == spark.read.parquet(path).count() == released.count()
+    assert counts["district"] + counts["region"] == read_written(spark, path).count() == released.count()
     assert sum(counts.values()) == spark.read.parquet(f"{sf001}/makerspaces.parquet").distinct().count()
 
 
