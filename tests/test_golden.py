@@ -1,4 +1,4 @@
-"""Small golden cases: the classic word, number and pair examples."""
+"""Word, number and pair rules on lines short enough to count by hand."""
 
 from __future__ import annotations
 
@@ -9,26 +9,19 @@ from quarry.plans.numbers import parsed_numbers
 from quarry.plans.words import count_tokens
 
 
-def test_word_counts_of_a_word_list(spark):
-    lines = spark.createDataFrame([("spark hadoop spark hive pig cassandra hadoop",)], "line string")
+def test_repeated_words_of_a_line_are_counted(spark):
+    lines = spark.createDataFrame([("tide pool tide crab kelp",), ("kelp tide",)], "line string")
     got = {r["word"]: r["count"] for r in count_tokens(lines).collect()}
-    assert got == {"spark": 2, "hadoop": 2, "hive": 1, "pig": 1, "cassandra": 1}
-    assert sum(got.values()) == 7
+    assert got == {"tide": 3, "kelp": 2, "pool": 1, "crab": 1}
 
 
-def test_product_and_count_of_one_to_five(spark):
-    values = parsed_numbers(spark.createDataFrame([("1 2 3 4 5",)], "line string")).select(F.explode("numbers").alias("v"))
+def test_product_and_count_of_parsed_numbers(spark):
+    values = parsed_numbers(spark.createDataFrame([("-2 7",), ("x 10",)], "line string")).select(F.explode("numbers").alias("v"))
     row = values.agg(F.count("v").alias("n"), F.product("v").alias("p")).first()
-    assert (row["n"], row["p"]) == (5, 120.0)
-
-
-def test_grouping_and_summing_agree(spark):
-    lines = spark.createDataFrame([("one two two three three three",)], "line string")
-    got = {r["word"]: r["count"] for r in count_tokens(lines).collect()}
-    assert got == {"one": 1, "two": 2, "three": 3}
+    assert (row["n"], row["p"]) == (3, -140.0)
 
 
 def test_pairs_from_delimited_lines(spark):
-    df = spark.createDataFrame([("Lily 23",), ("Jack 29",), ("Mary 29",), ("James 8",), ("Solo",)], "line string")
+    df = spark.createDataFrame([("oak 312",), ("yew 90",), ("fir",)], "line string")
     got = [tuple(r["p"]) for r in df.select(split_pair("line").alias("p")).collect()]
-    assert got == [("Lily", "23"), ("Jack", "29"), ("Mary", "29"), ("James", "8"), ("Solo", None)]
+    assert got == [("oak", "312"), ("yew", "90"), ("fir", None)]
