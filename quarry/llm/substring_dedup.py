@@ -88,6 +88,15 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // max(count, 1) or 1}").astype(np.int64)
 
 
+def _by_byte(keys: np.ndarray) -> bytes:
+    """First bytes of all ``keys``, then their second bytes and so on: ascending keys compress better like this."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+
+
 class Records:
     """Hashed places: keys (two hashes), document (an index into docs, ties; -1: none), word position, known."""
 
@@ -107,8 +116,8 @@ class Records:
             return np.concatenate([np.empty(0, kind), *parts])
 
         return cls(
-            joined([np.frombuffer(row["keys"], np.uint64) for row in rows], np.uint64),
-            joined([np.frombuffer(row["more_keys"], np.uint64) for row in rows], np.uint64),
+            joined([_from_bytes(row["keys"]) for row in rows], np.uint64),
+            joined([_from_bytes(row["more_keys"]) for row in rows], np.uint64),
             joined([np.array(row["docs"], np.int64) for row in rows], np.int64),
             joined([np.array(row["ties"], np.int64) for row in rows], np.int64),
             joined([np.where(x >= 0, x + start, -1) for x, start in zip(doc_of, first)], np.int64),
@@ -124,7 +133,7 @@ class Records:
             docs, doc_of = np.unique(self.doc_of[some], return_inverse=True)
             none = int(len(docs) > 0 and docs[0] < 0)
             rows.append((
-                int(part[some[0]]), self.keys[some].tobytes(), self.more[some].tobytes() if len(self.more) else b"",
+                int(part[some[0]]), _by_byte(self.keys[some]), _by_byte(self.more[some]) if len(self.more) else b"",
                 self.docs[docs[none:]], self.ties[docs[none:]], _packed(doc_of.reshape(-1) + 1 - none),
                 _packed(self.at[some]), np.packbits(self.known[some]).tobytes(),
             ))
