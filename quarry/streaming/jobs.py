@@ -18,10 +18,14 @@ available (``availableNow``) and stops.
 * ``stream_hourly_traffic``: ingests as above, and adds the counts per UTC hour
   of the lines that each batch brought; late lines are counted in their hour
   whenever they arrive.
+* ``stream_host_sessions``: ingests as above, and merges the requests of each
+  batch into the visits known so far (see ``visits``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +37,9 @@ from quarry.functions.postcodes import district_before_blank
 from quarry.operators.lookup import exact_lookup
 from quarry.session import work_dir
 from quarry.sinks import read_written, write_table
-from quarry.streaming.sinks import read_table_or_empty, read_versioned, versioned_writer
+from quarry.streaming.sinks import merge_due, read_table_or_empty, read_versioned, versioned_writer
 from quarry.streaming.sources import table_stream
+from quarry.streaming.visits import add_requests, current_visits
 
 REQUEST_COLUMNS = [f.name for f in REQUEST_SCHEMA.fields]
 
@@ -50,7 +55,7 @@ def stream_word_count(spark: SparkSession, folder: str, output: str | None = Non
     output = output or work_dir(spark, "word-count")
     checkpoint = checkpoint or work_dir(spark, "word-count-checkpoint")
     counts = count_tokens(table_stream(spark, folder, "text_lines", max_files_per_trigger))
-    _run_available(counts.writeStream.outputMode("update").foreachBatch(versioned_writer(output)), checkpoint)
+    _run_available(counts.writeStream.outputMode("update").foreachBatch(versioned_writer(output, ["word"])), checkpoint)
     return read_versioned(spark, output, ["word"], counts.schema)
 
 
@@ -66,11 +71,11 @@ def stream_makerspace_regions(spark: SparkSession, folder: str, output: str | No
     looked = exact_lookup(spaces, "district", postcode_lookup(spark, folder), "postcode", "region", "region",
                           UNKNOWN_BY_DISTRICT)
     counts = looked.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-    _run_available(counts.writeStream.outputMode("update").foreachBatch(versioned_writer(output)), checkpoint)
+    _run_available(counts.writeStream.outputMode("update").foreachBatch(versioned_writer(output, ["region"])), checkpoint)
     return read_versioned(spark, output, ["region"], counts.schema)
 
 
-def _ingest_writer(spark: SparkSession, table: str, quarantine: str, hourly: str | None):
+def _ingest_writer(spark: SparkSession, table: str, quarantine: str, then: Callable[[DataFrame, int], None] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -81,9 +86,9 @@ def _ingest_writer(spark: SparkSession, table: str, quarantine: str, hourly: str
             name = f"stream-{batch_id}"
             write_table(fresh.sortWithinPartitions("log_date", "source_file"), table, ["log_date"], batch=name)
             write_table(invalid_lines(batch), quarantine, batch=name)
-            if hourly:
-                # Counted from what the batch added, which a replay finds unchanged.
-                write_table(_hourly_counts(read_written(spark, table, batch=name)), hourly, batch=name)
+            if then:
+                # Given what the batch added, which a replay finds unchanged.
+                then(read_written(spark, table, batch=name), batch_id)
         finally:
             batch.unpersist()
 
@@ -98,10 +103,13 @@ def _hourly_counts(requests: DataFrame) -> DataFrame:
 
 
 def ingest_access_logs(spark: SparkSession, folder: str, table: str, quarantine: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, hourly: str | None = None) -> None:
-    """Append newly arrived log lines to the request table at ``table``, and their counts per hour to ``hourly``."""
+                       max_files_per_trigger: int | None = None, then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Append newly arrived log lines to the request table at ``table``.
+
+    ``then`` gets the requests that each batch added and the batch's number. It may get a batch again after a failure.
+    """
     lines = table_stream(spark, folder, "access_logs", max_files_per_trigger).select("source_file", "log_date", "line")
-    _run_available(lines.writeStream.foreachBatch(_ingest_writer(spark, table, quarantine, hourly)), checkpoint)
+    _run_available(lines.writeStream.foreachBatch(_ingest_writer(spark, table, quarantine, then)), checkpoint)
 
 
 def stream_access_log_ingest(spark: SparkSession, folder: str, table: str | None = None,
@@ -118,9 +126,33 @@ def stream_access_log_ingest(spark: SparkSession, folder: str, table: str | None
 def stream_hourly_traffic(spark: SparkSession, folder: str, table: str | None = None, output: str | None = None,
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests and bytes per UTC hour kept current as log lines arrive."""
-    table = table or work_dir(spark, "requests")
     output = output or work_dir(spark, "hourly-traffic")
     checkpoint = checkpoint or work_dir(spark, "hourly-traffic-checkpoint")
-    ingest_access_logs(spark, folder, table, f"{checkpoint}/quarantine", f"{checkpoint}/ingest", max_files_per_trigger, output)
-    added = read_table_or_empty(spark, output, T.StructType.fromDDL("hour timestamp, requests long, total_bytes long"))
-    return added.groupBy("hour").agg(F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))
+    table = table or f"{checkpoint}/requests"
+    schema = T.StructType.fromDDL("hour timestamp, requests long, total_bytes long")
+
+    def current() -> DataFrame:
+        added = read_table_or_empty(spark, output, schema)
+        return added.groupBy("hour").agg(F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))
+
+    def count(requests: DataFrame, batch_id: int) -> None:
+        write_table(_hourly_counts(requests), output, batch=f"stream-{batch_id}")
+        if merge_due(batch_id):
+            write_table(current(), output)
+
+    ingest_access_logs(spark, folder, table, f"{checkpoint}/quarantine", f"{checkpoint}/ingest", max_files_per_trigger, count)
+    return current()
+
+
+def stream_host_sessions(spark: SparkSession, folder: str, table: str | None = None, output: str | None = None,
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per host kept current as log lines arrive, late ones included."""
+    output = output or work_dir(spark, "visits")
+    checkpoint = checkpoint or work_dir(spark, "visits-checkpoint")
+    table = table or f"{checkpoint}/requests"
+
+    def merge(requests: DataFrame, batch_id: int) -> None:
+        add_requests(requests, f"{output}/visits", f"{output}/pages", batch_id, gap_seconds)
+
+    ingest_access_logs(spark, folder, table, f"{checkpoint}/quarantine", f"{checkpoint}/ingest", max_files_per_trigger, merge)
+    return current_visits(spark, f"{output}/visits")

@@ -4,7 +4,9 @@
 update mode: each batch adds the keys it changed, with their new values, as one
 load of the output table. A batch replayed after a failure is written only if
 its load was not complete, so nothing is counted twice. ``read_versioned``
-returns the current table: per key, the row of the latest batch.
+returns the current table: per key, the row of the latest batch. Every
+``MERGE_EVERY`` batches the current rows are written as one load that replaces
+those before it, so that readers don't open ever more files.
 """
 
 from __future__ import annotations
@@ -16,10 +18,20 @@ from pyspark.sql import types as T
 from quarry.sinks import read_written, write_table
 
 
-def versioned_writer(path: str):
-    """``foreachBatch`` function adding each batch to the table at ``path``."""
+MERGE_EVERY = 50
+
+
+def merge_due(batch_id: int) -> bool:
+    """Whether the loads of a streaming output are to be merged after this batch."""
+    return batch_id % MERGE_EVERY == MERGE_EVERY - 1
+
+
+def versioned_writer(path: str, keys: list[str]):
+    """``foreachBatch`` function adding each batch to the table at ``path``, which has one current row per ``keys``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, path, batch=str(batch_id))
+        if merge_due(batch_id):
+            write_table(read_versioned(batch.sparkSession, path, keys, batch.schema), path)
 
     return write
 

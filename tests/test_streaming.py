@@ -36,6 +36,7 @@ def _release(files, target):
     ("text_lines", jobs.stream_word_count, words.word_count, []),
     ("makerspaces", jobs.stream_makerspace_regions, makerspaces.makerspaces_by_region_outcode, ["postcodes"]),
     ("access_logs", jobs.stream_access_log_ingest, access_logs.access_log_requests, []),
+    ("access_logs", jobs.stream_host_sessions, access_logs.host_sessions, []),
 ])
 def test_stream_restart_equals_batch(spark, odd, name, stream_job, batch_job, extra_tables):
     folder, files, target = _split_source(spark, odd, name, 4)
@@ -57,12 +58,14 @@ def test_stream_restart_equals_batch(spark, odd, name, stream_job, batch_job, ex
     want = spark_rows(batch_job(spark, folder))
     assert same_multiset(second, want), diff(second, want)
     assert same_multiset(again, want), diff(again, want)
-    assert len(first) <= len(second) or name != "access_logs"
+    assert len(first) <= len(second) or stream_job is not jobs.stream_access_log_ingest
 
 
-def test_stream_hourly_traffic_equals_batch(spark, odd):
+def test_stream_hourly_traffic_continues_after_a_stop(spark, odd):
     folder, files, target = _split_source(spark, odd, "access_logs", 3)
-    _release(files, target)
-    got = spark_rows(jobs.stream_hourly_traffic(spark, folder, max_files_per_trigger=1))
+    out = tempfile.mkdtemp(prefix="stream-run-")
+    for released in (files[:1], files[1:]):
+        _release(released, target)
+        got = spark_rows(jobs.stream_hourly_traffic(spark, folder, output=f"{out}/hours", checkpoint=f"{out}/checkpoint", max_files_per_trigger=1))
     want = spark_rows(access_logs.hourly_traffic(spark, folder).select("hour", "requests", "total_bytes"))
     assert same_multiset(got, want), diff(got, want)

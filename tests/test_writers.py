@@ -44,7 +44,7 @@ def test_a_load_that_is_cut_off_leaves_the_table_and_can_be_rerun(spark, monkeyp
 
 def test_a_batch_that_is_cut_off_is_replayed_once(spark, monkeypatch):
     path = work_dir(spark, "test-batches")
-    write = versioned_writer(path)
+    write = versioned_writer(path, ["word"])
     first, second = (spark.createDataFrame(rows, "word string, n long") for rows in ([("a", 1), ("b", 1)], [("a", 2)]))
     write(first, 0)
     with monkeypatch.context() as broken:
