@@ -60,15 +60,14 @@ def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
 # A valid raw line in one pattern: 7 tab-separated fields, time of digits,
 # response of 3 digits, bytes of digits or '-', then at most one carriage
 # return before the very end (\z, since $ would also match before a final \r).
-VALID_LINE_PATTERN = (
-    r"^[^\t]*\t[^\t]*\t[0-9]+\t[^\t]*\t[^\t]*\t[0-9]{3}\t(?:[0-9]+|-)\r?\z"
-)
+# Further text fields may stand before the line's end.
+VALID_LINE_START = r"^[^\t]*\t[^\t]*\t[0-9]+\t[^\t]*\t[^\t]*\t[0-9]{3}\t(?:[0-9]+|-)"
 
 
-def _invalid_reason(fields: Column) -> Column:
+def _invalid_reason(fields: Column, size: int) -> Column:
     """Why a non-header, non-empty line is invalid; NULL when it is valid."""
     return (
-        F.when(F.size(fields) != 7, F.lit("field count is not 7"))
+        F.when(F.size(fields) != size, F.lit(f"field count is not {size}"))
         .when(~F.get(fields, 2).rlike("^[0-9]+$"), F.lit("time is not ASCII digits"))
         .when(~F.get(fields, 5).rlike("^[0-9]{3}$"), F.lit("response is not 3 ASCII digits"))
         .when(~F.get(fields, 6).rlike("^([0-9]+|-)$"), F.lit("bytes is not ASCII digits or -"))
@@ -76,23 +75,26 @@ def _invalid_reason(fields: Column) -> Column:
     )
 
 
-def classify_log_lines(raw: DataFrame) -> DataFrame:
+def classify_log_lines(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """``raw`` (source_file, log_date, line) with cleaned line, ``kind`` and ``reason``.
 
+    ``more`` names text fields that follow the seven usual ones.
+
     The kind is decided on the raw line with plain comparisons and one regular
     expression, so a line is scanned once; the field-by-field reason is only
     worked out for invalid lines.
     """
     line = F.col("line")
+    header = "\t".join([HEADER_LINE, *more])
     kind = (
-        F.when((line == HEADER_LINE) | (line == HEADER_LINE + "\r"), F.lit("header"))
+        F.when((line == header) | (line == header + "\r"), F.lit("header"))
         .when((line == "") | (line == "\r"), F.lit("empty"))
-        .when(line.rlike(VALID_LINE_PATTERN), F.lit("valid"))
+        .when(line.rlike(VALID_LINE_START + r"\t[^\t]*" * len(more) + r"\r?\z"), F.lit("valid"))
         .otherwise(F.lit("invalid"))
     )
     lines = raw.withColumn("kind", kind).withColumn("line", drop_one_trailing_cr("line"))
     return lines.withColumn(
-        "reason", F.when(F.col("kind") == "invalid", _invalid_reason(tab_fields("line")))
+        "reason", F.when(F.col("kind") == "invalid", _invalid_reason(tab_fields("line"), 7 + len(more)))
     )
 
 
@@ -100,7 +102,7 @@ def classify_log_lines(raw: DataFrame) -> DataFrame:
 END_OF_TIME = 253_402_300_800
 
 
-def _parse_valid(lines: DataFrame) -> DataFrame:
+def _parse_valid(lines: DataFrame, more: tuple[str, ...]) -> DataFrame:
     fields = tab_fields("line")
     seconds = F.get(fields, 2).try_cast("bigint")
     size = F.get(fields, 6)
@@ -113,20 +115,22 @@ def _parse_valid(lines: DataFrame) -> DataFrame:
         F.get(fields, 4).alias("url"),
         F.get(fields, 5).cast("int").alias("response"),
         F.when(size == "-", F.lit(None).cast("bigint")).otherwise(size.try_cast("bigint")).alias("bytes"),
+        *[F.get(fields, 7 + i).alias(name) for i, name in enumerate(more)],
         *(["line_key"] if "line_key" in lines.columns else []),
     )
 
 
-def requests_from_lines(raw: DataFrame, with_line_key: bool = False) -> DataFrame:
+def requests_from_lines(raw: DataFrame, with_line_key: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """Requests of raw log rows: one row per distinct valid (source_file, line).
 
     With ``with_line_key`` each row also carries ``line_key``, the SHA-256 of
     its cleaned line, which identifies the line in the written request table
-    (so an incremental load can tell lines it already wrote).
+    (so an incremental load can tell lines it already wrote). ``more`` names text
+    fields that follow the seven usual ones; each becomes a column as written.
     """
-    valid = classify_log_lines(raw).filter(F.col("kind") == "valid")
+    valid = classify_log_lines(raw, more).filter(F.col("kind") == "valid")
     distinct_lines = valid.groupBy("source_file", "line").agg(F.min("log_date").alias("log_date"))
-    parsed = _parse_valid(distinct_lines.withColumn("line_key", F.unhex(F.sha2("line", 256))))
+    parsed = _parse_valid(distinct_lines.withColumn("line_key", F.unhex(F.sha2("line", 256))), more)
     return parsed if with_line_key else parsed.drop("line_key")
 
 
@@ -135,9 +139,9 @@ def access_log_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests_from_lines(_log_lines(spark, folder))
 
 
-def invalid_lines(raw: DataFrame) -> DataFrame:
+def invalid_lines(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Quarantine: the invalid lines of raw log rows with their file, day and reason."""
-    return classify_log_lines(raw).filter(F.col("kind") == "invalid").select("source_file", "log_date", "line", "reason")
+    return classify_log_lines(raw, more).filter(F.col("kind") == "invalid").select("source_file", "log_date", "line", "reason")
 
 
 def invalid_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,14 +154,14 @@ def log_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     return line_quality(_log_lines(spark, folder))
 
 
-def line_quality(raw: DataFrame) -> DataFrame:
+def line_quality(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Per log file: lines read, headers, empty, invalid, valid and repeated valid lines.
 
     Counted in two aggregation levels: first per (file, kind, valid line) so
     that repeats of one valid line collapse to one row with its count, then
     per file. ``valid - repeats`` is the file's row count in the request table.
     """
-    kinds = classify_log_lines(raw)
+    kinds = classify_log_lines(raw, more)
     per_line = kinds.groupBy(
         "source_file", "kind", F.when(F.col("kind") == "valid", F.col("line")).alias("valid_line")
     ).agg(F.count(F.lit(1)).alias("n"))

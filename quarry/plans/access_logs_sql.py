@@ -161,3 +161,15 @@ SELECT cohort AS cohort_week, CAST((week - cohort) / 7 AS INTEGER) AS weeks_late
        count(*) / cohort_hosts AS share
 FROM weeks JOIN cohorts USING (host) JOIN sizes USING (cohort) GROUP BY cohort, week, cohort_hosts
 """
+
+PEAK_CONCURRENT_VISITS = HOST_SESSIONS.replace("SELECT r.host, min(r.ts)", ", visits AS (SELECT r.host, min(r.ts)", 1) + """
+), parts AS (
+    SELECT CAST(d AS DATE) AS day, greatest(session_start, d) AS a, least(session_end, d + INTERVAL 86399 SECOND) AS b
+    FROM (SELECT *, unnest(generate_series(date_trunc('day', session_start), date_trunc('day', session_end), INTERVAL 1 DAY)) AS d FROM visits)
+), moments AS (SELECT DISTINCT day, a AS moment FROM parts),
+counts AS (
+    SELECT m.day, m.moment, count(*) AS n FROM moments m JOIN parts p ON p.day = m.day AND p.a <= m.moment AND p.b >= m.moment GROUP BY m.day, m.moment
+)
+SELECT day, max(n) AS peak, arg_max(moment, (n, -epoch(moment))) AS peak_at, (SELECT count(*) FROM parts p WHERE p.day = c.day) AS visits
+FROM counts c GROUP BY day
+"""

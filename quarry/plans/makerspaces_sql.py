@@ -119,3 +119,22 @@ MAKERSPACES_PUBLIC_RELEASE = _LOOKUP + r"""
 SELECT district, region, size_cluster, cost_per_month, materials_shop FROM near WHERE exact
 UNION ALL SELECT NULL, region, size_cluster, cost_per_month, materials_shop FROM wide WHERE n >= 5
 """
+
+MAKERSPACE_ACCESS = r"""
+WITH d AS (
+    SELECT postcode AS district, coalesce(arg_max_null(population, row_no), 0) AS population,
+           radians(arg_max_null(latitude, row_no)) AS lat, radians(arg_max_null(longitude, row_no)) AS lon
+    FROM postcodes WHERE postcode IS NOT NULL GROUP BY postcode
+), ms AS (SELECT upper(regexp_replace(postcode, '\s+', '', 'g')) AS c FROM (SELECT DISTINCT * FROM makerspaces)),
+n AS (SELECT left(c, length(c) - 3) AS district, count(*) AS n FROM ms WHERE length(c) >= 5 GROUP BY 1),
+near AS (
+    SELECT a.district, a.population, b.district AS place, n.n
+    FROM d a JOIN d b ON a.district = b.district
+         OR 2 * 6371 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 20
+    JOIN n ON n.district = b.district
+), people AS (SELECT place, sum(population) AS people FROM near GROUP BY place)
+SELECT d.district, CAST(d.population AS BIGINT) AS population, CAST(coalesce(sum(n), 0) AS BIGINT) AS makerspaces,
+       coalesce(sum(100000 * n / people), 0) AS per_100k
+FROM d LEFT JOIN near ON near.district = d.district LEFT JOIN people USING (place)
+WHERE d.population > 0 GROUP BY d.district, d.population
+"""

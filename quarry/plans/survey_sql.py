@@ -107,3 +107,24 @@ FROM items a JOIN items b ON a.response_id = b.response_id AND a.technology < b.
 JOIN users ua ON ua.technology = a.technology JOIN users ub ON ub.technology = b.technology
 GROUP BY a.technology, b.technology, ua.users, ub.users
 """
+
+TECHNOLOGY_SALARY_PREMIUM = r"""
+WITH answers AS (
+    SELECT response_id, any_value(upper(regexp_replace(country, '^\s+|\s+$', '', 'g'))) AS country, any_value(experience_range) AS experience,
+           any_value(salary_midpoint) AS salary, any_value(tech_do) AS tech_do
+    FROM survey_responses GROUP BY response_id
+), items AS (
+    SELECT DISTINCT response_id, country, experience, salary, regexp_replace(item, '^\s+|\s+$', '', 'g') AS technology
+    FROM (SELECT *, unnest(string_split(tech_do, ';')) AS item FROM answers)
+    WHERE regexp_replace(item, '^\s+|\s+$', '', 'g') <> '' AND country IS NOT NULL AND experience IS NOT NULL AND salary IS NOT NULL
+), people AS (SELECT DISTINCT response_id, country, experience, salary FROM items),
+technologies AS (SELECT DISTINCT technology, country, experience FROM items),
+others AS (
+    SELECT t.technology, t.country, t.experience, avg(p.salary) AS others
+    FROM technologies t JOIN people p ON p.country = t.country AND p.experience = t.experience
+    WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.response_id = p.response_id AND i.technology = t.technology)
+    GROUP BY t.technology, t.country, t.experience
+)
+SELECT technology, count(*) AS users, avg(salary) AS users_salary, avg(others) AS others_salary, avg(salary) / nullif(avg(others), 0) AS ratio
+FROM items JOIN others USING (technology, country, experience) GROUP BY technology
+"""

@@ -1,6 +1,6 @@
-"""Traffic over weeks: hours out of the ordinary, and hosts that come back.
+"""Traffic over days and weeks: hours out of the ordinary, hosts that come back, and the most visits at once.
 
-Both read the request table of the access logs; hours and weeks are in UTC.
+All read the request table of the access logs; hours, days and weeks are in UTC.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.plans.access_logs import access_log_requests
+from quarry.plans.access_logs import access_log_requests, host_sessions
 from quarry.sources.tables import read_table
 
 HOUR = 3600
@@ -67,3 +67,30 @@ def host_retention_of(requests: DataFrame) -> DataFrame:
 def host_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`host_retention_of` over the access logs."""
     return host_retention_of(access_log_requests(spark, folder))
+
+
+def peak_visits_of(visits: DataFrame) -> DataFrame:
+    """Per UTC day the highest number of ``visits`` (session_start, session_end) open in one second, and when it was reached first.
+
+    Visits are cut at midnight. A day's changes are added up per second before they are put in order, so a task orders at
+    most as many rows as a day has seconds.
+    """
+    first, last = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+    days = F.sequence(F.floor(first / DAY), F.floor(last / DAY))
+    parts = visits.select(first.alias("first"), last.alias("last"), F.explode(days).alias("day"))
+    opened = F.greatest("first", F.col("day") * DAY)
+    closed = F.least(F.col("last") + 1, (F.col("day") + 1) * DAY)
+    steps = F.array(F.struct(opened.alias("at"), F.lit(1).alias("step")), F.struct(closed.alias("at"), F.lit(-1).alias("step")))
+    changes = parts.select("day", F.explode(steps).alias("c")).groupBy("day", "c.at").agg(
+        F.sum("c.step").alias("change"), F.count_if(F.col("c.step") > 0).alias("opened"))
+    in_order = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    open_visits = changes.withColumn("open", F.sum("change").over(in_order))
+    top = F.max(F.struct("open", (-F.col("at")).alias("before")))
+    return open_visits.groupBy("day").agg(top.alias("top"), F.sum("opened").alias("visits")).select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("top.open").alias("peak"),
+        F.timestamp_seconds(-F.col("top.before")).alias("peak_at"), "visits")
+
+
+def peak_concurrent_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`peak_visits_of` over the visits of the access logs."""
+    return peak_visits_of(host_sessions(spark, folder))

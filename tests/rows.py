@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
-    "access_logs", "airport_lines", "survey_responses", "listings", "makerspaces", "postcodes",
+    "access_logs", "client_logs", "airport_lines", "survey_responses", "listings", "makerspaces", "postcodes",
     "text_lines", "number_lines",
 ]
 

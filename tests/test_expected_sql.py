@@ -10,8 +10,11 @@ from quarry.plans import (
     access_logs_sql,
     airports,
     airports_sql,
+    client_logs,
+    client_logs_sql,
     listings,
     listings_sql,
+    makerspace_access,
     makerspace_release,
     makerspaces,
     makerspaces_sql,
@@ -39,6 +42,10 @@ CASES = [
     (access_logs.union_log_days, access_logs_sql.UNION_LOG_DAYS),
     (access_logs.same_hosts_both_days, access_logs_sql.SAME_HOSTS_BOTH_DAYS),
     (access_logs.failing_hosts, access_logs_sql.FAILING_HOSTS),
+    (client_logs.client_requests, client_logs_sql.CLIENT_REQUESTS),
+    (client_logs.client_report, client_logs_sql.CLIENT_REPORT),
+    (client_logs.broken_links, client_logs_sql.BROKEN_LINKS),
+    (client_logs.traffic_sources, client_logs_sql.TRAFFIC_SOURCES),
     (airports.airports, airports_sql.AIRPORTS),
     (airports.airports_first_by_id, airports_sql.AIRPORTS_FIRST_BY_ID),
     (airports.airports_in_usa, airports_sql.AIRPORTS_IN_USA),
@@ -92,6 +99,9 @@ CASES = [
     (numbers.numbers_count_and_product, numbers_sql.NUMBERS_COUNT_AND_PRODUCT),
     (traffic_trends.unusual_traffic_hours, access_logs_sql.UNUSUAL_TRAFFIC_HOURS),
     (traffic_trends.host_retention_weekly, access_logs_sql.HOST_RETENTION_WEEKLY),
+    (traffic_trends.peak_concurrent_visits, access_logs_sql.PEAK_CONCURRENT_VISITS),
+    (technologies.technology_salary_premium, survey_sql.TECHNOLOGY_SALARY_PREMIUM),
+    (makerspace_access.makerspace_access, makerspaces_sql.MAKERSPACE_ACCESS),
     (listings.underpriced_listings, listings_sql.UNDERPRICED_LISTINGS),
     (technologies.technology_pairs, survey_sql.TECHNOLOGY_PAIRS),
     (makerspace_release.makerspaces_public_release, makerspaces_sql.MAKERSPACES_PUBLIC_RELEASE),
