@@ -9,7 +9,7 @@ so only their characters are judged. Everything is DataFrame expressions on one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import BLANKS, words_of
@@ -21,8 +21,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 CHARACTER_CLASSES = 6
 COMMON_WORDS = 16
-# Counters of the sketch that finds the most common words; its count error is at most about words / counters.
-TRACKED_WORDS = 4096
 # Largest accepted distances (0 to 1). Shorter documents hold too few common words to be judged by these.
 MAX_CLASS_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.45
@@ -99,15 +97,18 @@ def _measured(docs: DataFrame) -> DataFrame:
 def common_words(docs: DataFrame) -> DataFrame:
     """Per language over all its documents: (lang, common, usual_words, longest).
 
-    ``common`` are its most common words as written and ``usual_words`` their
+    ``common`` are its most common words as written, ties in binary order, and ``usual_words`` their
     shares of all words with the share of all other words first. ``longest`` is
     the length of the longest common word. Languages without words have no row.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(words_of(F.col("text"))).alias("word"))
-    words = texts.groupBy("lang").agg(
-        F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})").alias("top"),
-        F.count(F.lit(1)).alias("n_words"),
-    )
+    counts = texts.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    # Each task keeps its own most common words before any are sent to the task of their language.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    first = counts.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS)
+    tops = first.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", F.col("word").alias("item"), "count"))).alias("top"))
+    words = tops.join(counts.groupBy("lang").agg(F.sum("count").alias("n_words")), "lang")
     known = F.transform("top", lambda x: x["count"])
     other = F.greatest(F.col("n_words") - _sum(known, "bigint"), F.lit(0).cast("bigint"))
     return words.select(
