@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from quarry.llm import tokens
 from quarry.llm.cutting_stock import plan_patterns
 from quarry.llm.mixing import mix_report, mix_sources
-from quarry.llm.packing import SEQUENCE_TOKENS, pack_documents
+from quarry.llm.packing import SEQUENCE_TOKENS, pack_documents, pack_pieces
 from quarry.llm.rans import CHECKPOINT, Coder, scaled_frequencies
 from quarry.llm.token_files import read_token_files, token_file_report, write_token_files
 from quarry.llm.tokens import TextEncoder, tokenizer_file
@@ -100,6 +100,22 @@ def test_packing_places_every_id_once_with_little_padding(spark, tokenizer):
     assert len(sequences) <= 1.03 * total / SEQUENCE_TOKENS + 2
 
 
+@pytest.mark.parametrize("lengths", [[3] * 3000, [1] * 5000 + [2048], [10] * 700 + [63] * 90 + [700] * 30 + [64, 65]])
+def test_short_pieces_leave_little_padding(spark, lengths):
+    # "size" is no column of the packing itself.
+    pieces = spark.createDataFrame([(i, 0, n, "x") for i, n in enumerate(lengths)], "doc_id long, start long, length long, size string")
+    packed = pack_pieces(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    rows = packed.collect()
+    assert sorted((row["doc_id"], row["length"]) for row in rows) == list(enumerate(lengths))
+    filled: dict[int, int] = {}
+    for row in sorted(rows, key=lambda row: (row["sequence_id"], row["offset"])):
+        assert row["offset"] == filled.get(row["sequence_id"], 0)
+        filled[row["sequence_id"]] = row["offset"] + row["length"]
+    assert max(filled.values()) <= SEQUENCE_TOKENS
+    assert len(filled) <= -(-sum(lengths) // SEQUENCE_TOKENS) + 1
+
+
 def test_patterns_cover_the_demand_near_the_lower_bound():
     rng = np.random.default_rng(4)
     sizes = np.arange(1, 257)
