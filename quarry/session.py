@@ -61,7 +61,8 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.master", "local").startswith("local")
+    # "local-cluster[...]" runs executors of its own, which need a shared folder.
+    return spark.conf.get("spark.master", "local").split("[")[0] == "local"
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
