@@ -22,9 +22,9 @@ from tokenizers import Tokenizer
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 # Words cached in each worker process; later ones are encoded but not kept.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 # Bytes of text encoded at once.
-ENCODED_BYTES = 2_000_000
+ENCODED_BYTES = 8_000_000
 # Pieces whose ids are gathered at once.
 GATHERED = 1_000_000
 # A cut that holds for any white space: before a blank that follows no white space.
@@ -32,6 +32,9 @@ SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 # The byte-level split rule for texts of Latin letters, ASCII digits and signs, and blanks.
 BYTE_LEVEL_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 LATIN_ONLY = re.compile(r"[\n !-~\xa1\xbf-\xd6\xd8-\xf6\xf8-ƺ]+")
+# The same rule for many such texts at once, each closed by END, which splits them as the end of a text does.
+END = "\0"
+CLOSED_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w\0]|_)+|\s+(?![^\s\0])|\s+|\0")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -85,6 +88,7 @@ class TextEncoder:
             and split.get("use_regex") and not split.get("add_prefix_space")
         )
         self.words = _Words(self._encode_word)
+        self.words[END] = b""
 
     def _encode_whole(self, text: str) -> bytes:
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -99,6 +103,26 @@ class TextEncoder:
             return b"".join(map(self.words.__getitem__, BYTE_LEVEL_SPLIT.findall(piece)))
         return self._encode_whole(piece)
 
+    def _encode_after_blanks(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each of ``pieces`` with a blank before it; they are split together, which is faster than one by one."""
+        if not pieces:
+            return []
+        others = []
+        if not LATIN_ONLY.fullmatch(" ".join(["", *pieces])):
+            others = [(i, piece) for i, piece in enumerate(pieces) if piece and not LATIN_ONLY.fullmatch(piece)]
+            pieces = pieces.copy()
+            for i, _ in others:
+                pieces[i] = ""
+        packed = list(map(self.words.__getitem__, CLOSED_SPLIT.findall(f" {f'{END} '.join(pieces)}{END}")))
+        # Only END has no ids.
+        size = np.fromiter(map(len, packed), np.int64, len(packed))
+        ends = np.cumsum(size)[size == 0].tolist()
+        ids = b"".join(packed)
+        table = [ids[start:end] for start, end in zip([0, *ends], ends)]
+        for i, piece in others:
+            table[i] = self._encode_whole(" " + piece)
+        return table
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text), as the tokenizer gives them."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -115,12 +139,8 @@ class TextEncoder:
         first = np.asarray(cut.offsets)[:-1] - cut.offsets[0].as_py()
         pieces = cut.flatten().dictionary_encode()
         code = np.array(pieces.indices)
-        known = pieces.dictionary.to_pylist()
-        words = self.words
-        # Most pieces are one plain word, which needs no splitting.
-        table = [
-            words[" " + piece] if piece.isascii() and piece.isalpha() else self._encode_piece(" " + piece) for piece in known
-        ]
+        known = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        table = self._encode_after_blanks(known)
         # The first piece follows no blank, so it gets an entry of its own. A text with runs of blanks is
         # encoded as that entry, and its other pieces stand for nothing.
         runs = np.flatnonzero(pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False))

@@ -45,6 +45,22 @@ def test_special_tokens_in_texts_are_ids_or_text(tokenizer, monkeypatch):
         assert (single[0] in ids.tolist()) != as_text
 
 
+def test_pieces_split_together_keep_their_own_ids(tokenizer, monkeypatch):
+    parts = ["a", "don", "'s", "'re", "42", "_", "-", "!", "\n", "\t", " ", "  ", "é", "日", "я", "\r", "\0", "\xa0", " the", " and"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, rng.integers(14))) for _ in range(2000)]
+    encoder = TextEncoder(tokenizer_file())
+    found = []
+    # Made-up texts of Latin letters alone are split by one call, whatever their number of words.
+    monkeypatch.setattr(encoder, "_encode_piece", lambda piece, encode=encoder._encode_piece: found.append(piece) or encode(piece))
+    encoder.encode(pa.array(["one two, three.\nFour five's 6"]))
+    assert found == ["one"]
+    ids, lengths = encoder.encode(pa.array(texts))
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert lengths.tolist() == [len(some) for some in want]
+    assert ids.tolist() == [i for some in want for i in some]
+
+
 def test_token_file_gives_back_every_id(spark, tokenizer):
     docs = odd_documents(spark)
     path = work_dir(spark, "test-token-file")
