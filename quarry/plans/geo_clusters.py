@@ -37,6 +37,27 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
     return assigned.withColumn("distance_km", distance).drop("x", "y", "z")
 
 
+def _join_cells(cells: DataFrame, spots: DataFrame, steps: list[tuple[int, int, int]], side: float, reach: float) -> DataFrame:
+    """``cells`` (cell, cluster) with clusters joined where cells ``steps`` apart have ``spots`` within ``reach``."""
+    def moved(step: tuple[int, int, int]) -> Column:
+        return F.struct(*[(F.col("cell")[c] + d).alias(c) for c, d in zip("xyz", step)])
+
+    def on_surface(cell: Column) -> Column:
+        # Others are empty. A cell's corners are half the reach from its middle.
+        middle = F.sqrt(sum(((cell[c] + 0.5) * side) ** 2 for c in "xyz"))
+        return F.abs(middle - 1) <= 0.51 * reach
+
+    asked = cells.select("cell", "cluster", F.explode(F.filter(F.array(*map(moved, steps)), on_surface)).alias("other"))
+    others = cells.select(F.col("cell").alias("other"), F.col("cluster").alias("other_cluster"))
+    apart = asked.join(others, "other").filter("cluster <> other_cluster")
+    there = spots.select(F.col("cell").alias("other"), *[F.col(c).alias(f"other_{c}") for c in "xyz"])
+    distance = sum((F.col(c) - F.col(f"other_{c}")) ** 2 for c in "xyz")
+    links = apart.join(spots, "cell").join(there, "other").filter(distance <= reach * reach)
+    found = connected_components(links.select(F.col("cluster").alias("a"), F.col("other_cluster").alias("b")))
+    return cells.join(found, F.col("cluster") == F.col("node"), "left").select(
+        "cell", F.coalesce("component", "cluster").alias("cluster")).checkpoint()
+
+
 def link_points(points: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     """``points`` (with a unique ``id``, ``latitude``, ``longitude``) plus ``cluster``,
     ``centre_latitude``, ``centre_longitude`` and ``distance_km``.
@@ -50,23 +71,22 @@ def link_points(points: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     # and points further than two cells apart never.
     side = reach / math.sqrt(3)
 
-    def cell(dx: int = 0, dy: int = 0, dz: int = 0) -> Column:
-        return F.struct(*[(F.floor(F.col(c) / side) + d).alias(c) for c, d in zip("xyz", (dx, dy, dz))])
-
-    placed = points.select("*", *unit_vector(F.col("latitude"), F.col("longitude"))).withColumn("cell", cell()).checkpoint()
-    spots = placed.select("cell", "x", "y", "z").distinct()
-    # Half of the neighbours, so that each pair of cells meets once.
-    around = [cell(*step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    near = spots.withColumn("other", F.explode(F.array(*around))).alias("a").join(spots.alias("b"), F.col("a.other") == F.col("b.cell"))
-    apart = sum((F.col(f"a.{c}") - F.col(f"b.{c}")) ** 2 for c in "xyz")
-    links = near.filter(apart <= reach * reach).select(F.col("a.cell").alias("a"), F.col("b.cell").alias("b"))
-    joined = placed.join(connected_components(links), F.col("cell") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "cell")).drop("cell", "node")
-    centres = joined.groupBy("component").agg(F.min("id").alias("cluster"), *[F.sum(c).alias(f"c{c}") for c in "xyz"]).select(
-        "component", "cluster",
+    placed = points.select("*", *unit_vector(F.col("latitude"), F.col("longitude"))).withColumn(
+        "cell", F.struct(*[F.floor(F.col(c) / side).alias(c) for c in "xyz"])).checkpoint()
+    spots = placed.select("cell", "x", "y", "z").distinct().checkpoint()
+    # A cell's points hang together, so their smallest id stands for them all.
+    cells = placed.groupBy("cell").agg(F.min("id").alias("cluster")).checkpoint()
+    # Cells with a common side come first: where points are dense, they leave few others to compare.
+    # Half of the neighbours are enough, so that each pair of cells meets once.
+    around = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    for steps in ([step for step in around if sum(map(abs, step)) == 1], [step for step in around if sum(map(abs, step)) > 1]):
+        cells = _join_cells(cells, spots, steps, side, reach)
+    joined = placed.join(cells, "cell").drop("cell")
+    centres = joined.groupBy("cluster").agg(*[F.sum(c).alias(f"c{c}") for c in "xyz"]).select(
+        "cluster",
         F.degrees(F.atan2("cz", F.hypot("cx", "cy"))).alias("centre_latitude"), F.degrees(F.atan2("cy", "cx")).alias("centre_longitude"),
     )
-    return _with_distance(joined.join(centres, "component").drop("component"))
+    return _with_distance(joined.join(centres, "cluster"))
 
 
 def cluster_points(points: DataFrame, k: int, seed: int = 7, max_iter: int = 40) -> DataFrame:

@@ -57,6 +57,21 @@ def test_clusters_are_chains_of_points_within_the_link_distance(spark):
         assert all(abs(r["distance_km"] - dist((r["latitude"], r["longitude"]), (r["centre_latitude"], r["centre_longitude"]))) < 0.01 for r in rows)
 
 
+def test_dense_points_need_few_links(spark, monkeypatch):
+    given = []
+
+    def components(links, find=geo_clusters.connected_components):
+        given.append(links.distinct().count())
+        return find(links)
+
+    monkeypatch.setattr(geo_clusters, "connected_components", components)
+    spots = [(i * 30 + j, 10 + i / 5, 20 + j / 5) for i in range(30) for j in range(30)]
+    rows = geo_clusters.link_points(spark.createDataFrame(spots, "id long, latitude double, longitude double")).collect()
+    assert {row["cluster"] for row in rows} == {0} and len(rows) == 900
+    # Two or three for each point at most; all pairs of cells near each other would be far more.
+    assert sum(given) <= 3 * len(rows)
+
+
 def test_airports_far_apart_never_share_a_cluster(spark, sf001):
     rows = geo_clusters.airport_location_clusters(spark, sf001).collect()
     alone = [r for r in rows if r["cluster"] == r["id"]]
