@@ -11,10 +11,7 @@ import tempfile
 import pytest
 
 from quarry.session import build_session
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from rows import data_root
 
 
 @pytest.fixture(scope="session")

@@ -112,7 +112,7 @@ CASES = [
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_expected_sql(spark, folder_name, job, sql):
-    from conftest import data_root
+    from rows import data_root
     import os
 
     folder = os.path.join(data_root(), folder_name)

@@ -21,7 +21,7 @@ def _new_dir(name: str) -> str:
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_distinct_hosts_estimate_within_5_percent(spark, folder_name):
-    from conftest import data_root
+    from rows import data_root
 
     folder = os.path.join(data_root(), folder_name)
     exact = {r["log_date"]: r["n"] for r in access_logs.access_log_requests(spark, folder).groupBy("log_date").agg(
